@@ -64,7 +64,8 @@ def stage_source(df: DataFrame, source: str, roles: dict[str, str | None]) -> Da
     name_value = raw_name if name_c is not None else F.lit("Unknown")
     type_value = type_c.cast("string") if type_c is not None else default_type
 
-    cols = [F.lit(source).alias("source"), channel.alias("channel"), date_text.alias("date_text"),
+    cols = [F.lit(source).alias("source"), F.col(rules.FILE_COLUMN).alias("src_file"),
+            channel.alias("channel"), date_text.alias("date_text"),
             raw_id.alias("raw_id"), id_value.alias("campaign_id_raw"),
             raw_name.alias("raw_name"), name_value.alias("campaign_name_raw"),
             type_value.alias("raw_type")]
@@ -123,22 +124,10 @@ def micros_decisions(staged: DataFrame, threshold: float = rules.MICROS_MEDIAN_T
     Decided exactly in one combinable pass: with m positive values of which
     a are above the threshold, the median is above it when 2a > m; when
     2a = m it is the mean of the largest value at or below the threshold and
-    the smallest above it.
+    the smallest above it. The statistics merge across row sets, so
+    incremental and streaming loads reach the same decision.
     """
-    s = F.col("spend")
-    t = F.lit(threshold)
-    stats = spend_for_decision(staged).groupBy("source").agg(
-        F.count_if(s > 0).alias("n_positive"),
-        F.count_if(s > t).alias("n_above"),
-        F.max(F.when((s > 0) & (s <= t), s)).alias("max_at_or_below"),
-        F.min(F.when(s > t, s)).alias("min_above"))
-    micros = (F.when(F.col("n_positive") == 0, F.lit(False))
-              .when(F.col("n_above") * 2 > F.col("n_positive"), F.lit(True))
-              .when(F.col("n_above") * 2 == F.col("n_positive"),
-                    (F.col("max_at_or_below") + F.col("min_above")) / 2 > t)
-              .otherwise(F.lit(False)))
-    return stats.select("source", "n_positive", micros.alias("micros"),
-                        F.when(micros, F.lit(rules.MICROS_DIVISOR)).otherwise(F.lit(1.0)).alias("divisor"))
+    return decisions_from_stats(spend_stats(staged, None, threshold), threshold)
 
 
 def rescale_micros(staged: DataFrame, roles: dict[str, dict[str, str | None]],
@@ -162,11 +151,15 @@ def rescale_micros(staged: DataFrame, roles: dict[str, dict[str, str | None]],
                     "micros", "divisor"))
 
 
-def cleaned_rows(staged: DataFrame, divisors: DataFrame) -> DataFrame:
+def cleaned_rows(staged: DataFrame, divisors: DataFrame | None) -> DataFrame:
     """Rows with a valid day, measures cleaned, spend in currency units,
-    keys sanitised and types mapped; raw values kept for reporting."""
+    keys sanitised and types mapped; raw values kept for reporting.
+    Without divisors spend stays in the export's own unit."""
     dated = staged.withColumn("date", C.parse_day("date_text")).filter(F.col("date").isNotNull())
-    dated = dated.join(F.broadcast(divisors.select("source", "divisor")), "source", "left")
+    if divisors is not None:
+        dated = dated.join(F.broadcast(divisors.select("source", "divisor")), "source", "left")
+    else:
+        dated = dated.withColumn("divisor", F.lit(1.0))
     out = dated
     for m in MEASURES:
         cleaned = C.clean_measure(F.col(f"{m}_raw"))
@@ -241,3 +234,63 @@ def kpi_ratios(facts: DataFrame) -> DataFrame:
             .withColumn("cpc", C.safe_ratio("spend", "clicks"))
             .withColumn("ctr", C.safe_ratio("clicks", "impressions", 100.0))
             .withColumn("cvr", C.safe_ratio("conversions", "clicks", 100.0)))
+
+
+PARTIAL_COLUMNS = ["source", "date", "channel", "campaign_id", "spend_units", "revenue", "clicks",
+                   "impressions", "conversions", "daily_budget", "first", "n_rows"]
+
+
+def partial_facts(cleaned_unscaled: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Mergeable partial facts per (source, date, channel, campaign_id):
+    sums with spend still in the source's unit, the smallest (name, type)
+    and the row count. Partials of disjoint row sets combine by summing."""
+    keys = (extra_keys or []) + ["source", "date", "channel", "campaign_id"]
+    return (cleaned_unscaled.groupBy(*keys)
+            .agg(F.sum("spend").alias("spend_units"),
+                 *[F.sum(m).alias(m) for m in MEASURES if m != "spend"],
+                 F.min(F.struct("campaign_name", "campaign_type")).alias("first"),
+                 F.count(F.lit(1)).alias("n_rows")))
+
+
+def spend_stats(staged: DataFrame, extra_keys: list[str] | None = None,
+                threshold: float = rules.MICROS_MEDIAN_THRESHOLD) -> DataFrame:
+    """Mergeable statistics behind the micros decision, per source."""
+    s = F.col("spend")
+    t = F.lit(threshold)
+    return (spend_for_decision_with(staged, extra_keys).groupBy(*(extra_keys or []), "source")
+            .agg(F.count_if(s > 0).alias("n_positive"), F.count_if(s > t).alias("n_above"),
+                 F.max(F.when((s > 0) & (s <= t), s)).alias("max_at_or_below"),
+                 F.min(F.when(s > t, s)).alias("min_above")))
+
+
+def spend_for_decision_with(staged: DataFrame, extra_keys: list[str] | None) -> DataFrame:
+    s = F.col("spend_raw")
+    return staged.select(*(extra_keys or []), "source",
+                         F.when(C.is_missing_number(s), F.lit(0.0)).otherwise(s).alias("spend"))
+
+
+def decisions_from_stats(stats: DataFrame, threshold: float = rules.MICROS_MEDIAN_THRESHOLD) -> DataFrame:
+    """Combine spend statistics of any number of row sets into the per-source
+    micros decision (the same decision as over all their rows at once)."""
+    t = F.lit(threshold)
+    g = stats.groupBy("source").agg(F.sum("n_positive").alias("n_positive"), F.sum("n_above").alias("n_above"),
+                                    F.max("max_at_or_below").alias("max_at_or_below"),
+                                    F.min("min_above").alias("min_above"))
+    micros = (F.when(F.col("n_positive") == 0, F.lit(False))
+              .when(F.col("n_above") * 2 > F.col("n_positive"), F.lit(True))
+              .when(F.col("n_above") * 2 == F.col("n_positive"),
+                    (F.col("max_at_or_below") + F.col("min_above")) / 2 > t)
+              .otherwise(F.lit(False)))
+    return g.select("source", "n_positive", micros.alias("micros"),
+                    F.when(micros, F.lit(rules.MICROS_DIVISOR)).otherwise(F.lit(1.0)).alias("divisor"))
+
+
+def facts_from_partials(partials: DataFrame, divisors: DataFrame) -> DataFrame:
+    """Facts with ratios from partial facts: spend brought to currency units
+    per source, then everything summed per (date, channel, campaign_id)."""
+    p = partials.join(F.broadcast(divisors.select("source", "divisor")), "source", "left")
+    p = p.withColumn("spend", F.col("spend_units") / F.coalesce(F.col("divisor"), F.lit(1.0)))
+    merged = (p.groupBy("date", "channel", "campaign_id")
+              .agg(*[F.sum(m).alias(m) for m in MEASURES], F.min("first").alias("first"))
+              .select("date", "channel", "campaign_id", "first.campaign_name", "first.campaign_type", *MEASURES))
+    return kpi_ratios(merged).select(*FACT_COLUMNS, *RATIO_COLUMNS)

@@ -64,13 +64,17 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("prediction") - F.col("revenue")))).first()[0]
 
 
-def gbt_cv_mae(numbered: DataFrame, predictors: list[str], n: int, parallelism: int = 4) -> tuple[int, float]:
-    """(number of folds, mean fold MAE); folds are fitted concurrently."""
+def cross_validate_and_fit(numbered: DataFrame, predictors: list[str], n: int,
+                           parallelism: int = 6, fit_final: bool = True):
+    """(number of folds, mean fold MAE, final model fitted on all rows).
+
+    The fold fits and the final fit are independent Spark jobs, so they run
+    concurrently from a thread pool. The matrix is one row per channel-day;
+    a single cached partition keeps per-tree scheduling overhead low and
+    makes row subsampling independent of the shuffle partition count."""
     bounds = fold_bounds(n)
-    if not bounds:
-        return 0, 0.0
 
-    def one(b):
+    def fold(b):
         _, first, last = b
         train = numbered.filter(F.col("row_idx") < first)
         test = numbered.filter((F.col("row_idx") >= first) & (F.col("row_idx") <= last))
@@ -78,9 +82,22 @@ def gbt_cv_mae(numbered: DataFrame, predictors: list[str], n: int, parallelism:
         return _mae(model.transform(test))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as ex:
-        maes = list(ex.map(one, bounds))
-    return len(bounds), float(sum(maes) / len(maes))
+        final = ex.submit(gbt_fit, numbered, predictors, n) if fit_final else None
+        maes = list(ex.map(fold, bounds))
+        model = final.result() if final is not None else None
+    mae = float(sum(maes) / len(maes)) if maes else 0.0
+    return len(bounds), mae, model
+
+
+def gbt_cv_mae(numbered: DataFrame, predictors: list[str], n: int, parallelism: int = 6) -> tuple[int, float]:
+    k, mae, _ = cross_validate_and_fit(numbered, predictors, n, parallelism, fit_final=False)
+    return k, mae
 
 
 def gbt_fit(matrix: DataFrame, predictors: list[str], n: int) -> PipelineModel:
     return gbt_pipeline(predictors, small=n < rules.GBT_MIN_ROWS).fit(matrix)
+
+
+def prepared_matrix(matrix: DataFrame) -> DataFrame:
+    """Numbered, single-partition, cached matrix for the tree fits."""
+    return number_rows(matrix).coalesce(1).cache()

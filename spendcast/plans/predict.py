@@ -20,7 +20,7 @@ from spendcast.operators import explain as E
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.plans.ingest import ingest_run, load_facts
-from spendcast.plans.train import train
+from spendcast.plans.train import default_store, ensure_store, train
 from spendcast.session import run_dir
 from spendcast.sinks import outputs as O
 from spendcast.sinks import store as S
@@ -219,16 +219,19 @@ def forecast_backtest(spark: SparkSession, export_dir: str, horizon: int = 30, c
 # ---- jobs through the model store -------------------------------------------
 
 def predict_forecasts(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    """Train into a new store, then forecast from the store alone."""
-    store_dir = run_dir(spark, "store")
-    train(ingest_run(spark, export_dir), store_dir)
-    res = predict(spark, store_dir, horizon)
+    """Forecast from the export folder's model store (trained first only
+    when none is committed); rows read back from the written CSV."""
+    res = predict(spark, ensure_store(spark, export_dir), horizon)
     return O.read_predictions(spark, res.predictions_path)
 
 
 def train_and_predict(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    """The one-command flow: check, fit, store, forecast, write outputs."""
-    return predict_forecasts(spark, export_dir, horizon)
+    """The one-command flow: check, fit, replace the store, forecast from it
+    and write predictions and report."""
+    store_dir = default_store(spark, export_dir)
+    train(ingest_run(spark, export_dir), store_dir)
+    res = predict(spark, store_dir, horizon)
+    return O.read_predictions(spark, res.predictions_path)
 
 
 def write_predictions(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
@@ -237,7 +240,5 @@ def write_predictions(spark: SparkSession, export_dir: str, horizon: int = 30) -
 
 
 def forecast_report(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    store_dir = run_dir(spark, "store")
-    train(ingest_run(spark, export_dir), store_dir)
-    res = predict(spark, store_dir, horizon)
+    res = predict(spark, ensure_store(spark, export_dir), horizon)
     return read_report(spark, res.report_path)

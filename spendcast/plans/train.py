@@ -12,6 +12,7 @@ lets a lost executor recompute from files instead of from the exports.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import features as FE
 from spendcast.operators.fit import fit_series
 from spendcast.plans.ingest import IngestRun, ingest_run, load_facts
-from spendcast.session import run_dir
+from spendcast.session import run_dir, shared_dir
 from spendcast.sinks import store as S
 
 SUMMARY_COLUMNS = ["n_rows_ingested", "n_channels", "channels_present", "n_campaign_types", "n_campaigns",
@@ -52,14 +53,13 @@ def channel_matrix(facts: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
 
 
 def tree_crosscheck(facts: DataFrame, model_path: str | None = None,
-                    parallelism: int = 4) -> tuple[int, int, float, object]:
+                    parallelism: int = 6) -> tuple[int, int, float, object]:
     """(rows, folds, CV MAE, final model) of the tree model on the channel
     feature matrix; the final model is saved when a path is given."""
     matrix, _, predictors = channel_matrix(facts)
-    matrix = G.number_rows(matrix).cache()
+    matrix = G.prepared_matrix(matrix)
     n = matrix.count()
-    n_folds, mae = G.gbt_cv_mae(matrix, predictors, n, parallelism)
-    model = G.gbt_fit(matrix, predictors, n)
+    n_folds, mae, model = G.cross_validate_and_fit(matrix, predictors, n, parallelism)
     if model_path:
         model.write().overwrite().save(model_path)
     matrix.unpersist()
@@ -110,24 +110,44 @@ def train(run: IngestRun, store_dir: str, with_tree: bool = True) -> TrainResult
 
 # ---- jobs taking (spark, export_dir) ---------------------------------------
 
+def default_store(spark: SparkSession, export_dir: str) -> str:
+    """The model store of an export folder, under the shared folder."""
+    key = hashlib.sha1(export_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/spendcast/stores/{key}"
+
+
+def ensure_store(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> str:
+    """The store to forecast from; trained first when nothing is committed."""
+    store_dir = store_dir or default_store(spark, export_dir)
+    try:
+        S.current_version(spark, store_dir)
+    except FileNotFoundError:
+        train(ingest_run(spark, export_dir), store_dir)
+    return store_dir
+
+
 def train_forecast_models(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    return train(ingest_run(spark, export_dir), store_dir or run_dir(spark, "store")).models
+    """Fit all series and replace the export folder's model store."""
+    return train(ingest_run(spark, export_dir), store_dir or default_store(spark, export_dir)).models
 
 
 def model_store(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Train, then read the model rows back from the newest committed store."""
-    store_dir = store_dir or run_dir(spark, "store")
+    """Train into the store, then read the model rows back from it."""
+    store_dir = store_dir or default_store(spark, export_dir)
     train(ingest_run(spark, export_dir), store_dir)
     models, _ = S.load_store(spark, store_dir)
     return models
 
 
 def training_summary_job(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    return train(ingest_run(spark, export_dir), store_dir or run_dir(spark, "store")).summary
+    return train(ingest_run(spark, export_dir), store_dir or default_store(spark, export_dir)).summary
 
 
 def gbt_cv_mae(spark: SparkSession, export_dir: str) -> DataFrame:
-    n, k, mae, _ = tree_crosscheck(load_facts(spark, export_dir))
+    matrix, _, predictors = channel_matrix(load_facts(spark, export_dir))
+    matrix = G.prepared_matrix(matrix)
+    n = matrix.count()
+    k, mae = G.gbt_cv_mae(matrix, predictors, n)
     return spark.createDataFrame([(n, k, mae)], "n_rows long, n_folds int, mae double")
 
 
@@ -136,7 +156,7 @@ def gbt_fit(spark: SparkSession, export_dir: str, model_dir: str | None = None)
     value for every channel-day."""
     facts = load_facts(spark, export_dir)
     matrix, _, predictors = channel_matrix(facts)
-    matrix = matrix.cache()
+    matrix = matrix.coalesce(1).cache()
     n = matrix.count()
     model = G.gbt_fit(matrix, predictors, n)
     model.write().overwrite().save(model_dir or f"{run_dir(spark, 'tree')}/tree_model")
