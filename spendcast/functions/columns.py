@@ -44,7 +44,7 @@ def as_double(c: str | Column, dtype: T.DataType | None = None) -> Column:
     x = col_or(c)
     if dtype is not None and isinstance(dtype, T.NumericType):
         return x.cast("double")
-    return F.try_cast(x, T.DoubleType()) if hasattr(F, "try_cast") else x.cast("double")
+    return x.try_cast(T.DoubleType())
 
 
 def is_missing_number(x: Column) -> Column:
@@ -66,7 +66,7 @@ def id_text(c: str | Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return x.cast("string")
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return F.try_cast(x, T.DecimalType(38, 0)).cast("string")
+        return x.try_cast(T.DecimalType(38, 0)).cast("string")
     return x.cast("string")
 
 

@@ -56,7 +56,7 @@ def stage_source(df: DataFrame, source: str, roles: dict[str, str | None]) -> Da
     date_text = date_c.cast("string") if date_c is not None else F.lit(None).cast("string")
     raw_name = name_c.cast("string") if name_c is not None else F.lit(None).cast("string")
     if id_c is not None:
-        raw_id = F.try_cast(id_c, T.LongType()) if not isinstance(id_t, T.LongType) else id_c
+        raw_id = id_c.try_cast(T.LongType()) if not isinstance(id_t, T.LongType) else id_c
         id_value = C.id_text(id_c, id_t)
     else:
         raw_id = F.lit(None).cast("long")
@@ -80,13 +80,12 @@ def stage_source(df: DataFrame, source: str, roles: dict[str, str | None]) -> Da
             cols.append((C.as_double(rc, rt) if rc is not None else F.lit(0.0)).alias(f"{m}_raw"))
         else:
             cols.append(F.lit(0.0).alias(f"{m}_raw"))
-    staged = df.select(*cols)
-    # An absent role is neither missing nor negative.
+    # An absent role is neither missing nor negative; a copied one follows its source.
     for m in MEASURES:
         copied = (m == "conversions" and not present[m])
-        staged = staged.withColumn(f"{m}_absent", F.lit(not present[m] and not copied))
-        staged = staged.withColumn(f"{m}_copied", F.lit(copied))
-    return staged
+        cols.append(F.lit(not present[m] and not copied).alias(f"{m}_absent"))
+        cols.append(F.lit(copied).alias(f"{m}_copied"))
+    return df.select(*cols)
 
 
 def staged_rows(exports: Exports, roles: dict[str, dict[str, str | None]]) -> DataFrame:
@@ -160,15 +159,16 @@ def cleaned_rows(staged: DataFrame, divisors: DataFrame | None) -> DataFrame:
         dated = dated.join(F.broadcast(divisors.select("source", "divisor")), "source", "left")
     else:
         dated = dated.withColumn("divisor", F.lit(1.0))
-    out = dated
+    cleaned = []
     for m in MEASURES:
-        cleaned = C.clean_measure(F.col(f"{m}_raw"))
+        v = C.clean_measure(F.col(f"{m}_raw"))
         if m == "spend":
-            cleaned = cleaned / F.coalesce(F.col("divisor"), F.lit(1.0))
-        out = out.withColumn(m, cleaned)
-    return (out.withColumn("campaign_id", F.col("campaign_id_raw"))
-            .withColumn("campaign_name", C.sanitize_name("campaign_name_raw"))
-            .withColumn("campaign_type", C.canonical_type("raw_type")))
+            v = v / F.coalesce(F.col("divisor"), F.lit(1.0))
+        cleaned.append(v.alias(m))
+    return dated.select("*", *cleaned,
+                        F.col("campaign_id_raw").alias("campaign_id"),
+                        C.sanitize_name("campaign_name_raw").alias("campaign_name"),
+                        C.canonical_type("raw_type").alias("campaign_type"))
 
 
 def clean_measures_report(cleaned: DataFrame) -> DataFrame:

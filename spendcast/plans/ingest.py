@@ -41,7 +41,7 @@ class IngestRun:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return P.profile_columns(self.exports)
+        return P.role_profile(self.exports, self.id_limit)
 
     @cached_property
     def roles_df(self) -> DataFrame:

@@ -8,6 +8,8 @@ profiled; nothing is sampled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,3 +160,96 @@ def check_sources(exports: Exports, roles: dict[str, dict[str, str | None]]) ->
 
 class SourceCheckError(ValueError):
     """Raised when the exports fail the pre-load check."""
+
+
+def _name_matches(name: str, match: str, keyword: str) -> bool:
+    n = name.lower()
+    return True if match == "any" else (n == keyword if match == "exact" else keyword in n)
+
+
+def _needed_distinct(fields, id_limit) -> set[str]:
+    """Columns whose exact distinct count a role decision depends on: the
+    candidates of each role's first tier with candidates, where that tier
+    picks by distinct count or bounds it."""
+    kinds = {f.name: column_kind(f.dataType) for f in fields}
+    needed: set[str] = set()
+    by_role: dict[str, list] = {}
+    for rule in rules.ROLE_RULES:
+        by_role.setdefault(rule[0], []).append(rule)
+    for role, role_rules_ in by_role.items():
+        tiers = sorted({r[2] for r in role_rules_})
+        for tier in tiers:
+            cands, uses_count = [], False
+            for _, kind, t, match, kw, pick, max_d in role_rules_:
+                if t != tier or kind == "date":
+                    continue
+                for f in fields:
+                    if kinds[f.name] == kind and _name_matches(f.name, match, kw):
+                        cands.append(f.name)
+                bounded = max_d is not None or (role == "campaign_id" and id_limit is not None)
+                uses_count = uses_count or pick != "leftmost" or bounded
+            if cands:
+                if uses_count:
+                    needed.update(cands)
+                break
+    return needed
+
+
+def _distinct_value(f: T.StructField):
+    c = F.col(f"`{f.name}`")
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit(None).cast("double")).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+def role_profile(exports: Exports, id_limit: int | None = rules.DEFAULT_ID_LIMIT,
+                 date_share_min: float = rules.DATE_SHARE_MIN,
+                 date_distinct_min: int = rules.DATE_DISTINCT_MIN) -> DataFrame:
+    """The part of the column profile that role detection reads, computed
+    over all rows but only for the columns it matters for.
+
+    Pass 1 reads only text columns and counts non-null values and days.
+    Pass 2 counts exact distinct values of the columns whose count decides
+    a role (bounded or compared candidates, and text columns that pass the
+    day share). Detection over this profile equals detection over the full
+    one; columns that decide nothing get null counts.
+    """
+    spark = exports.spark
+
+    def one(source: str, df: DataFrame) -> list[tuple]:
+        rows = []
+        fields = kept_fields(df)
+        strings = [f for f in fields if column_kind(f.dataType) == "string"]
+        aggs = [F.count(F.lit(1)).alias("__n")]
+        for i, f in enumerate(strings):
+            c = F.col(f"`{f.name}`")
+            aggs += [F.count(c).alias(f"nn{i}"), F.count_if(C.is_day_text(c)).alias(f"nd{i}")]
+        a = df.agg(*aggs).first()
+        n_rows = a["__n"]
+        shares = {}
+        for i, f in enumerate(strings):
+            nn, nd = a[f"nn{i}"], a[f"nd{i}"]
+            shares[f.name] = (nd / nn if nn else None, n_rows - nn)
+        needed = _needed_distinct(fields, id_limit)
+        needed |= {f.name for f in strings if shares[f.name][0] is not None and shares[f.name][0] >= date_share_min}
+        counts = {}
+        need_fields = [f for f in fields if f.name in needed]
+        if need_fields:
+            b = df.agg(*[F.count_distinct(_distinct_value(f)).alias(f"d{i}") for i, f in enumerate(need_fields)]).first()
+            counts = {f.name: b[f"d{i}"] for i, f in enumerate(need_fields)}
+        for i, f in enumerate(fields):
+            kind = column_kind(f.dataType)
+            share, n_null = shares.get(f.name, (None, None))
+            nd = counts.get(f.name)
+            date_like = None if kind != "string" else bool(
+                share is not None and share >= date_share_min and nd is not None and nd >= date_distinct_min)
+            rows.append((source, f.name, i, kind, n_rows, n_null, nd, share, date_like))
+        return rows
+
+    # Sources are independent: their passes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(exports.frames))) as ex:
+        parts = list(ex.map(lambda kv: one(*kv), exports.frames.items()))
+    rows = [r for p in parts for r in p]
+    schema = ("source string, column_name string, ordinal int, kind string, n_rows long, n_null long, "
+              "n_distinct long, date_share double, date_like boolean")
+    return spark.createDataFrame(rows, schema)
