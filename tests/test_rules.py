@@ -124,14 +124,19 @@ def test_order_statistics_match_numpy(spark):
 
 
 def test_label_boundaries(spark):
-    rows = [(1.0, 100.0, 100.0, 70.0, 100.0, 130.0, 1.05, 1.0),
-            (-1.0, 100.0, 100.0, 85.0, 100.0, 115.0, 0.95, 1.0),
-            (1.01, 100.0, 100.0, 60.0, 100.0, 130.0, 1.051, 1.0)]
-    df = spark.createDataFrame(rows, "trend_slope double, daily_revenue_mean double, x double, revenue_p10 double, "
-                                     "revenue_p50 double, revenue_p90 double, roas_p50 double, historical_roas_p50 double")
+    # Relative slope exactly 0.01 is stable; spread 0.3 is moderate and 0.7 is low;
+    # a ROAS change of exactly +5% or -5% holds steady, beyond it is labelled with one decimal.
+    rows = [(1.0, 100.0, 70.0, 100.0, 100.0, 21.0, 20.0),
+            (-1.0, 100.0, 85.0, 100.0, 115.0, 19.0, 20.0),
+            (1.01, 100.0, 60.0, 100.0, 130.0, 21.02, 20.0),
+            (-2.0, 100.0, 10.0, 100.0, 200.0, 17.0, 20.0)]
+    df = spark.createDataFrame(rows, "trend_slope double, daily_revenue_mean double, revenue_p10 double, "
+                                     "revenue_p50 double, revenue_p90 double, roas_p50 double, "
+                                     "historical_roas_p50 double")
     out = df.select(E.trend_label_expr().alias("t"), E.confidence_label_expr().alias("c"),
                     E.trajectory_expr().alias("r")).collect()
-    assert [o.t for o in out] == ["stable", "stable", "rising"]
-    assert [o.c for o in out] == ["moderate", "moderate", "low"]
-    assert out[1].r == "holding steady near historical median"
-    assert out[2].r == "improving (+5.1% vs. historical median)"
+    assert [o.t for o in out] == ["stable", "stable", "rising", "declining"]
+    assert [o.c for o in out] == ["moderate", "moderate", "low", "low"]
+    assert [o.r for o in out] == ["holding steady near historical median", "holding steady near historical median",
+                                  "improving (+5.1% vs. historical median)",
+                                  "softening (-15.0% vs. historical median)"]
