@@ -14,14 +14,17 @@ PREDICTION_SCHEMA = ("campaign_id string, campaign_name string, channel string,
 
 def write_predictions(table: DataFrame, path: str) -> None:
     """Headered CSV in the fixed column order, replacing earlier output.
-    Text with commas, quotes or line breaks is quoted."""
+    Text with commas, quotes or line breaks is quoted; text is written as
+    it is, edge white space included."""
     (table.select(*PREDICTION_COLUMNS).write.mode("overwrite")
      .option("header", True).option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(PREDICTION_SCHEMA).csv(path))
 
 
