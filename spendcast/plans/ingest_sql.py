@@ -201,3 +201,53 @@ ROLLING_FEATURES_SQL = ("WITH " + CLEAN_ROWS_CTE + """
                 CASE WHEN sum(spend) > 0 THEN sum(revenue) / sum(spend) ELSE 0 END AS roas
          FROM facts GROUP BY date, channel)
 """ + _rolling_sql("channel", "cd", ["spend", "revenue", "roas"], [7, 14, 28], "date, channel"))
+
+CLEAN_MEASURES_SQL = ("WITH " + CLEAN_ROWS_CTE + r"""
+, kept AS (SELECT r.*, m.micros FROM routed r JOIN micros m USING (source) WHERE r.date IS NOT NULL),
+long AS (
+    SELECT source, 'spend' AS measure, spend AS v, CASE WHEN micros THEN 1000000.0 ELSE 1.0 END AS d FROM kept
+    UNION ALL SELECT source, 'revenue', revenue, 1.0 FROM kept
+    UNION ALL SELECT source, 'clicks', clicks, 1.0 FROM kept
+    UNION ALL SELECT source, 'impressions', impressions, 1.0 FROM kept
+    UNION ALL SELECT source, 'conversions', conversions, 1.0 FROM kept
+    UNION ALL SELECT source, 'daily_budget', daily_budget, 1.0 FROM kept
+)
+SELECT source, measure, count(*) AS n_rows,
+       count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS n_missing,
+       count(*) FILTER (WHERE v < 0) AS n_negative,
+       sum(CASE WHEN v IS NULL OR isnan(v) OR v < 0 THEN 0 ELSE v END / d) AS total
+FROM long GROUP BY source, measure""")
+
+ROUTE_SOURCES_SQL = r"""
+WITH files AS (
+    SELECT 'gads_export' AS source, src_file, count(*) AS n_rows, min(loaded_at) AS first_loaded_at
+    FROM gads_export GROUP BY src_file
+    UNION ALL SELECT 'msads_export', src_file, count(*), min(loaded_at) FROM msads_export GROUP BY src_file
+    UNION ALL SELECT 'meta_export', src_file, count(*), min(loaded_at) FROM meta_export GROUP BY src_file
+), routed AS (
+    SELECT *, lower(src_file) AS f FROM files
+)
+SELECT source, src_file,
+    CASE WHEN f LIKE '%google%' THEN 'Google Ads'
+         WHEN f LIKE '%bing%' OR f LIKE '%microsoft%' OR f LIKE '%msads%' OR f LIKE '%ms\_ads%' ESCAPE '\' THEN 'Bing Ads'
+         WHEN f LIKE '%meta%' OR f LIKE '%facebook%' OR f LIKE '%instagram%' OR f LIKE '%fb%' THEN 'Meta Ads'
+         ELSE array_to_string(list_transform(string_split(replace(regexp_replace(f, '\.[^.]*$', ''), '_', ' '), ' '),
+                                             lambda w: upper(w[1]) || w[2:]), ' ') END AS channel,
+    CASE WHEN f LIKE '%meta%' OR f LIKE '%facebook%' OR f LIKE '%instagram%' OR f LIKE '%fb%' THEN 'SOCIAL'
+         WHEN f LIKE '%google%' OR f LIKE '%bing%' OR f LIKE '%microsoft%' OR f LIKE '%msads%'
+           OR f LIKE '%ms\_ads%' ESCAPE '\' THEN 'SEARCH'
+         ELSE 'UNKNOWN' END AS default_type,
+    (f LIKE '%google%' OR f LIKE '%bing%' OR f LIKE '%microsoft%' OR f LIKE '%msads%' OR f LIKE '%ms\_ads%' ESCAPE '\'
+     OR f LIKE '%meta%' OR f LIKE '%facebook%' OR f LIKE '%instagram%' OR f LIKE '%fb%') AS matched,
+    n_rows, CAST(first_loaded_at AS TIMESTAMP) AS first_loaded_at
+FROM routed"""
+
+SANITIZE_KEYS_SQL = r"""
+WITH raw AS (
+    SELECT 'gads_export' AS source, campaign_id AS raw_id, campaign_name AS raw_name FROM gads_export
+    UNION ALL SELECT 'msads_export', CampaignId, CampaignName FROM msads_export
+    UNION ALL SELECT 'meta_export', campaign_id, campaign_name FROM meta_export
+)
+SELECT source, raw_id, raw_name, CAST(raw_id AS VARCHAR) AS campaign_id,
+       replace(coalesce(raw_name, 'Unknown'), '|', '-') AS campaign_name, count(*) AS n_rows
+FROM raw GROUP BY ALL"""
