@@ -242,3 +242,24 @@ def write_predictions(spark: SparkSession, export_dir: str, horizon: int = 30) -
 def forecast_report(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
     res = predict(spark, ensure_store(spark, export_dir), horizon)
     return read_report(spark, res.report_path)
+
+
+def backtest_accuracy(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
+    """Forecast quality per level and channel from the backtest: series
+    scored, mean absolute error, weighted absolute percentage error (null
+    without actual revenue), mean bias of P50 and the share of actuals that
+    fell inside the P10-P90 range."""
+    return accuracy_summary(forecast_backtest(spark, export_dir, horizon))
+
+
+def accuracy_summary(backtest: DataFrame) -> DataFrame:
+    g = backtest.groupBy("level", "channel", "forecast_period_days").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.avg("abs_error").alias("mae"),
+        F.sum("abs_error").alias("_abs"),
+        F.sum("actual_revenue").alias("_actual"),
+        F.avg(F.col("revenue_p50") - F.col("actual_revenue")).alias("bias"),
+        F.avg("covered").alias("coverage"))
+    return g.select("level", "channel", "forecast_period_days", F.col("n_series").cast("long"), "mae",
+                    F.when(F.col("_actual") > 0, F.col("_abs") / F.col("_actual")).alias("wape"),
+                    "bias", "coverage")
