@@ -29,16 +29,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def window_hashes(ws: Column, size: int) -> Column:
     """A 64-bit hash for each run of `size` consecutive words, in order; none
     if there are fewer words."""
-    return F.when(
-        F.size(ws) >= size,
-        F.transform(F.sequence(F.lit(0), F.size(ws) - size),
-                    lambda i: F.xxhash64(*[F.get(ws, i + k) for k in range(size)])),
-    ).otherwise(F.array().cast("array<bigint>"))
+    return let(ws, lambda w: F.when(
+        F.size(w) >= size,
+        F.transform(F.sequence(F.lit(0), F.size(w) - size),
+                    lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)])),
+    ).otherwise(F.array().cast("array<bigint>")))
 
 
 def shingles(ws: Column, size: int) -> Column:
     """The distinct hashed runs of `size` words. A shorter text is one run;
     a text without words has none."""
-    return (F.when(F.size(ws) >= size, F.array_distinct(window_hashes(ws, size)))
-            .when(F.size(ws) > 0, F.array(F.xxhash64(F.array_join(ws, " "))))
-            .otherwise(F.array().cast("array<bigint>")))
+    return let(ws, lambda w: F.when(F.size(w) >= size, F.array_distinct(window_hashes(w, size)))
+               .when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " "))))
+               .otherwise(F.array().cast("array<bigint>")))

@@ -103,14 +103,18 @@ def order_rules(docs: DataFrame, rules: Mapping[str, Callable] = RULES, text: st
 
 def rejects(text: Column, ws: Column, names: Sequence[str], rules: Mapping[str, Callable] = RULES) -> Column:
     """True if a rule rejects the text; rules after the first that does aren't evaluated."""
-    first, *rest = [rules[name](text, ws) for name in names]
-    return reduce(lambda case, rule: case.when(rule, F.lit(True)), rest, F.when(first, F.lit(True))).otherwise(F.lit(False))
+
+    def cascade(w: Column) -> Column:
+        first, *rest = [rules[name](text, w) for name in names]
+        return reduce(lambda case, rule: case.when(rule, F.lit(True)), rest, F.when(first, F.lit(True))).otherwise(F.lit(False))
+
+    return let(ws, cascade)
 
 
 def keep_good(docs: DataFrame, rules: Mapping[str, Callable] = RULES, text: str = "text") -> DataFrame:
     """The rows of docs that no rule rejects, with their columns unchanged."""
     order = order_rules(docs, rules, text)
-    return docs.filter(~let(words(F.col(text)), lambda ws: rejects(F.col(text), ws, order, rules)))
+    return docs.filter(~rejects(F.col(text), words(F.col(text)), order, rules))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

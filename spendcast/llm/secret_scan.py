@@ -99,6 +99,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     digest of their spans, and the spans of all kinds."""
     basic = KINDS[:3]
     found = table(spark, folder, "documents").select("doc_id", secrets("text").alias("found"))
-    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     of_basic = span_list(F.filter("found", lambda s: s["kind"].isin(*basic)))
-    return found.select("doc_id", *count, F.sha2(of_basic, 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, basic), F.sha2(of_basic, 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))

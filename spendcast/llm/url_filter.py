@@ -71,13 +71,13 @@ def judge_templates(shapes: DataFrame) -> DataFrame:
         branch = merged.groupBy(*above, here).agg(good.alias("good"), all_.alias("all"))
         place = branch.groupBy(*above).agg(F.count("*").alias("branches"), F.sum("good").alias("place_good"),
                                            F.sum("all").alias("place_all"))
-        share = F.col("place_good") / F.col("place_all")
-        gap = F.abs(F.col("good") / F.col("all") - share) * F.sqrt("all")
+        share = F.try_divide("place_good", "place_all")
+        gap = F.abs(F.try_divide("good", "all") - share) * F.sqrt("all")
         alone = (F.col("all") > 0) & (F.col("branches") <= MAX_BRANCHES) & (gap > DIFFERENT * F.sqrt(share * (1 - share)))
         kept = branch.join(place, above).select(*above, here, F.coalesce(alone, F.lit(False)).alias("alone"))
         merged = merged.join(kept, [*above, here]).withColumn(here, F.when(F.col("alone"), F.col(here)).otherwise("*")).drop("alone")
     template = ["host", *["t" + n for n in names]]
-    labels = shapes.agg(F.coalesce(good / all_, F.lit(1.0)).alias("share")).first()["share"]
+    labels = shapes.agg(F.coalesce(F.try_divide(good, all_), F.lit(1.0)).alias("share")).first()["share"]
     purity = (good + SMOOTHING * labels) / (all_ + SMOOTHING)
     verdicts = merged.groupBy(*template).agg((purity < 0.5).alias("blocked"))
     return merged.join(verdicts, template).select(
