@@ -12,9 +12,10 @@ similarity of at least `percent`. The steps:
 3. In each bucket of a table, every text is compared with the smallest only.
    Exact similarity on full sets decides, and links join into components.
 4. Buckets that still hold several components may hide a link between two
-   others. Most such pairs are ruled out without a comparison: a shingle that
-   only one component has can't be shared, and what is left bounds the
-   similarity. The rest are compared exactly, each pair once.
+   others. Most such pairs are ruled out without a comparison, by bitmaps in
+   which each shingle flips one bit: two sets differ in at least as many
+   shingles as their bitmaps differ in bits. The rest are compared exactly,
+   each pair once.
 
 So no bucket is expanded into all its pairs, however large a group of copies
 is, and no candidate is dropped without proof.
@@ -39,6 +40,8 @@ from spendcast.llm.tables import stored, table
 
 PARTS = 14
 PART_HASHES = 3
+#: 64-bit words of a set's bitmap.
+BITMAP_WORDS = 32
 SLICE = 512
 
 
@@ -68,17 +71,27 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, d1 long, d2 long, parts array<long>")
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit for each hash value, set if an odd number of shingles has it."""
+    odd = np.bincount((grams >> np.uint64(20)) % np.uint64(64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """node and grams, the whole sorted shingle set."""
+    """node, grams (the whole sorted shingle set) and its bitmap."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
             for k in range(0, batch.num_rows, SLICE):
                 part = batch.slice(k, SLICE)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column(1).to_pylist(), size)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "grams"])
+                sets = list(shingle_sets(part.column(1).to_pylist(), size))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([s.view(np.int64) for s in sets], longs), pa.array(map(bitmap, sets), longs)],
+                    names=["node", "grams", "bitmap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "node long, grams array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        gather, "node long, grams array<long>, bitmap array<long>")
 
 
 def bucket_rows(nodes: DataFrame) -> DataFrame:
@@ -101,10 +114,10 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("same") >= percent * (F.size("left") + F.size("right") - F.col("same"))).select("a", "b")
 
 
-def reachable(same: Column, n: Column, other: Column, percent: int) -> Column:
-    """Whether sets of n and other elements, of which at most `same` are in
-    both, can be similar enough."""
-    return 100 * same >= percent * (n + other - same)
+def can_differ(by: Column, n: Column, other: Column, percent: int) -> Column:
+    """Whether sets of n and other elements can be similar enough if they
+    differ in `by` elements or more."""
+    return (100 + percent) * by <= (100 - percent) * (n + other)
 
 
 def open_pairs(rows: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -112,18 +125,15 @@ def open_pairs(rows: DataFrame, labels: DataFrame, sets: DataFrame, percent: int
     similar, each once."""
     labelled = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    rows = stored(labelled.join(mixed, "key"), "near_duplicates")
-
-    grams = rows.select("node", "component").distinct().join(sets, "node").select("node", "component", F.explode("grams").alias("gram"))
-    across = grams.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("gram")
-    usable = grams.join(across, "gram").groupBy("node").agg(F.count("*").alias("usable"))
-    rows = rows.join(usable, "node").filter(reachable(F.col("usable"), F.col("n"), F.col("usable"), percent))
+    rows = stored(labelled.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "near_duplicates")
 
     a, b = rows.alias("a"), rows.alias("b")
+    differing = sum((F.bit_count(F.get("a.bitmap", F.lit(k)).bitwiseXOR(F.get("b.bitmap", F.lit(k)))) for k in range(BITMAP_WORDS)), F.lit(0))
     both = F.array_intersect("a.parts", "b.parts")
     fits = ((F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
             & (F.col("a.component") != F.col("b.component"))
-            & reachable(F.least("a.usable", "b.usable"), F.col("a.n"), F.col("b.n"), percent)
+            & can_differ(F.abs(F.col("a.n") - F.col("b.n")), F.col("a.n"), F.col("b.n"), percent)
+            & can_differ(differing, F.col("a.n"), F.col("b.n"), percent)
             & (F.xxhash64(F.get(both, F.lit(0)), F.get(both, F.lit(1))) == F.col("a.key")))  # the pair's first key alone
     return a.join(b, fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
@@ -142,7 +152,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     candidates = docs.join(rows.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
     sets = stored(full_sets(candidates, size), "near_duplicates")
 
-    near = reachable(F.least("n", "c.n"), F.col("n"), F.col("c.n"), percent)
+    near = can_differ(F.abs(F.col("n") - F.col("c.n")), F.col("n"), F.col("c.n"), percent)
     stars = rows.filter((F.col("node") > F.col("c.node")) & near).select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct()
     links = components(similar(stars, sets, percent))
     rest = similar(open_pairs(rows.select("key", "node", "n", "parts"), links, sets, percent), sets, percent)
