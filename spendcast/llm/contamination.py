@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.expressions import plain_words, shingles
-from spendcast.llm.tables import table
+from spendcast.llm.tables import stored, table
 
 SHINGLE_WORDS = 5
 CONTAINMENT_PERCENT = 80
@@ -44,7 +44,7 @@ def find_contained(docs: DataFrame, items: DataFrame, percent: int = CONTAINMENT
     sketched = item_sketches(items, percent, size)
     probes = sketched.select("item_id", F.explode("sketch").alias("gram"))
     held = docs.select("doc_id", F.explode(shingles(plain_words(F.col("text")), size)).alias("gram"))
-    candidates = held.join(probes, "gram").select("doc_id", "item_id").distinct()
+    candidates = stored(held.join(probes, "gram").select("doc_id", "item_id").distinct(), "contamination")
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id")
     grams = texts.select("doc_id", shingles(plain_words(F.col("text")), size).alias("doc_grams"))
     pairs = candidates.join(grams, "doc_id").join(sketched.select("item_id", "grams"), "item_id")

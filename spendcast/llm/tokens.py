@@ -36,19 +36,33 @@ class Encoder:
     def pieces(self, text: str) -> list[str]:
         if self.keeps_blanks:
             return SPACED.findall(text)
-        return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        # These vocabularies ignore case; A-Z in lower case make fewer different pieces.
+        plain = text.encode("utf-8", "replace").lower().decode()
+        return plain.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+    def learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of pieces that aren't remembered. A full stop or comma after
+        a letter always has tokens of its own, so only what is before it is encoded."""
+        stems = {p: p[:-1] for p in new if p[-1] in ".," and p[-2:-1].isalpha()}
+        wanted = list({p for p in {*new, *stems.values(), ".", ","} if p not in stems and p not in self.known})
+        ids = {p: b"".join(i.to_bytes(4, "little") for i in e.ids)
+               for p, e in zip(wanted, self.tokenizer.encode_batch(wanted, add_special_tokens=False))}
+
+        def of(piece: str) -> bytes:
+            return ids[piece] if piece in ids else self.known[piece]
+
+        for p, stem in stems.items():
+            ids[p] = of(stem) + of(p[-1])
+        if len(self.known) < REMEMBERED:
+            self.known.update(ids)
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
         pieces = self.pieces(text or "")
         found = list(map(self.known.get, pieces))
         if None in found:
-            new = list({p for p, ids in zip(pieces, found) if ids is None})
-            ids = [b"".join(i.to_bytes(4, "little") for i in e.ids)
-                   for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            fresh = dict(zip(new, ids))
-            if len(self.known) < REMEMBERED:
-                self.known.update(fresh)
+            fresh = self.learn({p for p, ids in zip(pieces, found) if ids is None})
             found = [fresh[p] if x is None else x for p, x in zip(pieces, found)]
         return b"".join(found)
 
