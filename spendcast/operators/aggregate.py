@@ -13,10 +13,10 @@ SUMS6 = SUMS5 + ["daily_budget"]
 
 
 def channel_daily(facts: DataFrame) -> DataFrame:
-    """Per (date, channel): six sums, distinct active campaigns and ROAS."""
+    """Per (date, channel): six sums, active campaigns (one fact each) and ROAS."""
     return (facts.groupBy("date", "channel")
             .agg(*[F.sum(c).alias(c) for c in SUMS6],
-                 F.count_distinct("campaign_id").alias("n_campaigns"))
+                 F.count("campaign_id").alias("n_campaigns"))
             .withColumn("roas", C.safe_ratio("revenue", "spend"))
             .select("date", "channel", *SUMS6, F.col("n_campaigns").cast("long"), "roas"))
 

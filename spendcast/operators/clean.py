@@ -217,13 +217,15 @@ def merge_duplicates(rows: DataFrame) -> DataFrame:
     """One fact per (date, channel, campaign_id): measures summed (repeated
     rows add again), name and type from the smallest (name, type) pair.
 
-    Sums and min are combined map-side, so a campaign with many rows a day
-    is reduced before the shuffle.
+    Rows are summed by name and type first, which Spark does in hash tables
+    before the shuffle; only the few rows left are sorted for the smallest pair.
     """
-    return (rows.groupBy("date", "channel", "campaign_id")
+    named = rows.groupBy("date", "channel", "campaign_id", "campaign_name", "campaign_type").agg(
+        *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("n_merged"))
+    return (named.groupBy("date", "channel", "campaign_id")
             .agg(*[F.sum(m).alias(m) for m in MEASURES],
                  F.min(F.struct("campaign_name", "campaign_type")).alias("first"),
-                 F.count(F.lit(1)).alias("n_merged"))
+                 F.sum("n_merged").alias("n_merged"))
             .select("date", "channel", "campaign_id", "first.campaign_name", "first.campaign_type",
                     *MEASURES, "n_merged"))
 

@@ -87,22 +87,13 @@ def series_display_key() -> F.Column:
 
 
 def summary_text() -> F.Column:
-    lvl = F.col("level")
-    subject = (F.when(lvl == "channel", F.lit("Channel")).when(lvl == "campaign_type", F.lit("Campaign type"))
-               .otherwise(F.lit("Campaign")))
-    conf = F.col("confidence_label")
-    volatility = (F.when(conf == "high", F.lit("low")).when(conf == "moderate", F.lit("meaningful"))
-                  .otherwise(F.lit("substantial")))
+    kind = F.initcap(F.replace("level", F.lit("_"), F.lit(" ")))
     return F.concat(
-        subject, F.lit(" "), F.lit("'"), series_display_key(), F.lit("'"),
-        F.lit(" has a "), F.col("trend_label"), F.lit(" revenue trend over "),
-        F.col("n_obs").cast("string"), F.lit(" days of history; over the next "),
-        F.col("forecast_period_days").cast("string"), F.lit(" days revenue is expected between "),
-        _money("revenue_p10"), F.lit(" (P10) and "), _money("revenue_p90"), F.lit(" (P90), around "),
-        _money("revenue_p50"), F.lit(" (P50). "),
-        F.lit("Confidence is "), conf, F.lit(", given "), volatility,
-        F.lit(" day-to-day volatility in its history. "),
-        F.lit("Projected ROAS is "), F.col("trajectory"), F.lit("."))
+        series_display_key(), F.lit(" ("), kind, F.lit("). Next "), F.col("forecast_period_days").cast("string"),
+        F.lit(" days: "), _money("revenue_p50"), F.lit(" revenue at the median; four times out of five between "),
+        _money("revenue_p10"), F.lit(" and "), _money("revenue_p90"), F.lit(". Trend: "), F.col("trend_label"),
+        F.lit(", from "), F.col("n_obs").cast("string"), F.lit(" observed days. Confidence: "), F.col("confidence_label"),
+        F.lit(". ROAS: "), F.col("trajectory"), F.lit("."))
 
 
 def labelled(forecasts: DataFrame) -> DataFrame:
@@ -143,20 +134,17 @@ def portfolio_summary(forecasts: DataFrame, blend: DataFrame) -> DataFrame:
         "channel_list", F.coalesce("channel_list", F.lit("available channels")))
     pct = lambda c: F.format_number(F.col(c), 0)
     roas2 = lambda c: F.concat(F.format_number(F.col(c), 2), F.lit("x"))
+
+    def contributor(lead: str, which: str) -> F.Column:
+        said = F.concat(F.lit(lead), F.col(f"{which}_channel"), F.lit(", "), pct(f"{which}_share_pct"), F.lit("% of the median ("),
+                        _money(f"{which}_p50"), F.lit(")."))
+        return F.coalesce(said, F.lit(""))
+
     text = F.concat(
-        F.lit("For the next "), F.col("forecast_period_days").cast("string"),
-        F.lit(" days the portfolio across "), F.col("channel_list"),
-        F.lit(" is expected to bring "), _money("revenue_p50"), F.lit(" in revenue (P50), likely between "),
-        _money("revenue_p10"), F.lit(" and "), _money("revenue_p90"), F.lit(". Blended ROAS is expected near "),
-        roas2("roas_p50"), F.lit(" (from "), roas2("roas_p10"), F.lit(" to "), roas2("roas_p90"), F.lit(")."),
-        F.when(F.col("top_channel").isNotNull(),
-               F.concat(F.lit(" "), F.col("top_channel"), F.lit(" contributes the most, about "),
-                        pct("top_share_pct"), F.lit("% ("), _money("top_p50"), F.lit(" P50).")))
-        .otherwise(F.lit("")),
-        F.when(F.col("second_channel").isNotNull(),
-               F.concat(F.lit(" Next is "), F.col("second_channel"), F.lit(" at about "),
-                        pct("second_share_pct"), F.lit("% ("), _money("second_p50"), F.lit(" P50).")))
-        .otherwise(F.lit("")))
+        F.col("channel_list"), F.lit(": "), _money("revenue_p50"), F.lit(" revenue at the median in "),
+        F.col("forecast_period_days").cast("string"), F.lit(" days, with P10 at "), _money("revenue_p10"), F.lit(" and P90 at "),
+        _money("revenue_p90"), F.lit("; ROAS "), roas2("roas_p50"), F.lit(", range "), roas2("roas_p10"), F.lit(" to "),
+        roas2("roas_p90"), F.lit("."), contributor(" Largest: ", "top"), contributor(" Second: ", "second"))
     return j.select(F.col("forecast_period_days").cast("int"), "channel_list", *SIX, "top_channel",
                     F.col("top_share_pct").cast("double"), "second_channel",
                     F.col("second_share_pct").cast("double"), text.alias("summary"))

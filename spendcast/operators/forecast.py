@@ -125,7 +125,7 @@ def forecast_raw(models: DataFrame, horizons=(30,), partitions: int | None = Non
     """Unrounded revenue quantiles of every series and horizon, with the
     point total, the method used and the model's scalar columns."""
     spark = models.sparkSession
-    n_parts = partitions or spark.sparkContext.defaultParallelism
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pts = add_point_forecast(with_horizons(models, horizons))
     # Spread series evenly over tasks (the work is CPU-bound), and group equal
     # pool sizes so each task reuses its draw matrices.
@@ -142,6 +142,17 @@ def forecast_raw(models: DataFrame, horizons=(30,), partitions: int | None = Non
             .drop("boot_p10", "boot_p50", "boot_p90"))
 
 
+def parametric_intervals(models: DataFrame, horizons=(30,)) -> DataFrame:
+    """Unrounded quantiles of the series whose pool is too small to resample,
+    from the point total and the revenue spread."""
+    pts = add_point_forecast(with_horizons(models, horizons)).filter(
+        ~F.coalesce(F.col("pool_size") >= rules.MIN_BOOTSTRAP_POOL, F.lit(False)))
+    spread = F.lit(rules.Z_P90) * F.col("daily_revenue_std") * F.sqrt(F.col("forecast_period_days").cast("double"))
+    p50 = F.col("point_revenue")
+    return pts.select(*KEYS, "forecast_period_days", F.greatest(p50 - spread, F.lit(0.0)).alias("revenue_p10"),
+                      p50.alias("revenue_p50"), (p50 + spread).alias("revenue_p90"))
+
+
 def interval_table(raw: DataFrame, method: str) -> DataFrame:
     """bootstrap_interval / parametric_interval rows: unrounded quantiles."""
     return (raw.filter(F.col("method") == method)

@@ -5,8 +5,9 @@ State, all under one folder:
     partials/run_id=R   partial facts of the files merged by run R
     files/run_id=R      the files of run R: written last, it commits R
     applied/run_id=R    R's dates have been rebuilt in the fact table
-    changes/run_id=R    fact keys whose values changed when R was applied
-    refreshed/run_id=R  R's changes have been refitted in the model store
+    changes/run_id=B    fact keys whose values changed when the runs B were
+                        applied together
+    refreshed/run_id=B  B's changes have been refitted in the model store
     facts/date=D        the fact table, one partition per day
     models/             model store (versioned, atomically replaced)
 
@@ -21,6 +22,7 @@ rebuild over exactly the committed files, each counted once.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,7 +87,7 @@ class FactMerger:
                      .join(self.merged_files().select("source", "src_file"), ["source", "src_file"], "left_anti"))
         if not new_files.isEmpty():
             rid = f"r{uuid.uuid4().hex}"
-            rows = self.run.staged.join(F.broadcast(new_files), ["source", "src_file"], "left_semi")
+            rows = self.run.staged.join(new_files, ["source", "src_file"], "left_semi")
             parts = CL.partial_facts(CL.cleaned_rows(rows, None))
             parts.write.mode("overwrite").parquet(f"{self.state}/partials/run_id={rid}")
             new_files.write.mode("overwrite").parquet(f"{self.state}/files/run_id={rid}")
@@ -103,10 +105,12 @@ class FactMerger:
         touched = (partials.filter(F.col("run_id").isin(pending)).select("date").distinct())
         divisors = self.run.divisors
         new = CL.facts_from_partials(partials.join(F.broadcast(touched), "date", "left_semi"), divisors)
-        new.write.mode("overwrite").parquet(f"{self.state}/staging/{pending[-1]}")
-        new = spark.read.parquet(f"{self.state}/staging/{pending[-1]}")
-        self._record_changes(pending[-1], new, touched)
-        (new.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Named for all pending runs: a stopped attempt's log lacks the changes of later ones.
+        batch = hashlib.sha1(" ".join(pending).encode()).hexdigest()
+        new.write.mode("overwrite").parquet(f"{self.state}/staging/{batch}")
+        new = spark.read.parquet(f"{self.state}/staging/{batch}")
+        self._record_changes(batch, new, touched)
+        (new.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.state}/facts"))
         for r in pending:
             spark.createDataFrame([(r,)], "run_id string").write.mode("overwrite").parquet(
@@ -236,11 +240,13 @@ def run_in_batches(spark: SparkSession, export_dir: str, n_batches: int = 3,
     return merger, refresher
 
 
-def incremental_fact_merge(spark: SparkSession, export_dir: str) -> DataFrame:
-    merger, _ = run_in_batches(spark, export_dir)
+def incremental_fact_merge(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The facts after merging all landed files. With a state_dir that is
+    kept between calls, only files that aren't merged yet are read."""
+    merger, _ = run_in_batches(spark, export_dir, state_dir=state_dir)
     return merger.facts()
 
 
-def incremental_model_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
-    merger, refresher = run_in_batches(spark, export_dir, refresh_models=True)
+def incremental_model_refresh(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+    merger, refresher = run_in_batches(spark, export_dir, state_dir=state_dir, refresh_models=True)
     return S.read_models(spark, S.current_version(spark, refresher.store))

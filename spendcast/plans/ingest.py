@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendcast.functions import rules
 from spendcast.operators import aggregate as A
 from spendcast.operators import clean as CL
-from spendcast.session import run_dir
+from spendcast.session import output_dir
 from spendcast.sources import exports as X
 from spendcast.sources import profile as P
 
@@ -172,7 +172,7 @@ def kpi_ratios(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def ingest_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ingest job: check, load, write facts and quality report."""
-    return write_facts(ingest_run(spark, export_dir), out_dir or run_dir(spark, "ingest"))
+    return write_facts(ingest_run(spark, export_dir), out_dir or output_dir(spark, export_dir, "facts"))
 
 
 def quality_report(spark: SparkSession, export_dir: str) -> DataFrame:

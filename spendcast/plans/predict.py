@@ -19,9 +19,9 @@ from spendcast.functions import rules
 from spendcast.operators import explain as E
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
-from spendcast.plans.ingest import ingest_run, load_facts
-from spendcast.plans.train import default_store, ensure_store, train
-from spendcast.session import run_dir
+from spendcast.plans.ingest import load_facts
+from spendcast.plans.train import default_store, ensure_store, train_store
+from spendcast.session import output_dir, run_dir
 from spendcast.sinks import outputs as O
 from spendcast.sinks import store as S
 
@@ -122,7 +122,7 @@ def bootstrap_interval(spark: SparkSession, export_dir: str, horizon: int = 30)
 
 
 def parametric_interval(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    return FC.interval_table(FC.forecast_raw(_models(spark, export_dir), [horizon]), "parametric")
+    return FC.parametric_intervals(_models(spark, export_dir), [horizon])
 
 
 def forecast_series(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
@@ -134,8 +134,15 @@ def blended_forecast(spark: SparkSession, export_dir: str, horizon: int = 30) ->
 
 
 def prediction_table(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    fc = _forecasts(spark, export_dir, [horizon]).drop("points")
-    return FC.prediction_table(fc, FC.blended_forecast(fc)).drop("_order")
+    return _with_blend(_models(spark, export_dir), [horizon])
+
+
+def _with_blend(models: DataFrame, horizons) -> DataFrame:
+    """The prediction table. The blend needs the channels alone, so no other
+    series is forecast a second time."""
+    channels = FC.forecast_series(models.filter(F.col("level") == "channel"), horizons)
+    return FC.prediction_table(FC.forecast_series(models, horizons).drop("points"),
+                               FC.blended_forecast(channels.drop("points"))).drop("_order")
 
 
 def top_campaigns(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
@@ -179,8 +186,7 @@ def portfolio_summary(spark: SparkSession, export_dir: str, horizon: int = 30) -
 
 def multi_horizon_forecasts(spark: SparkSession, export_dir: str) -> DataFrame:
     """One fit, then every series and the blend for 30, 60 and 90 days."""
-    fc = _forecasts(spark, export_dir, rules.HORIZONS).drop("points")
-    return FC.prediction_table(fc, FC.blended_forecast(fc)).drop("_order")
+    return _with_blend(_models(spark, export_dir), rules.HORIZONS)
 
 
 def forecast_backtest(spark: SparkSession, export_dir: str, horizon: int = 30, cutoff=None) -> DataFrame:
@@ -218,29 +224,41 @@ def forecast_backtest(spark: SparkSession, export_dir: str, horizon: int = 30, c
 
 # ---- jobs through the model store -------------------------------------------
 
-def predict_forecasts(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
+def predictions_dir(spark: SparkSession, export_dir: str, horizon: int) -> str:
+    """Where the predictions and report of a horizon are kept and replaced."""
+    return output_dir(spark, export_dir, f"predictions_{horizon}")
+
+
+def predict_forecasts(spark: SparkSession, export_dir: str, horizon: int = 30, store_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """Forecast from the export folder's model store (trained first only
-    when none is committed); rows read back from the written CSV."""
-    res = predict(spark, ensure_store(spark, export_dir), horizon)
+    when there is none or the exports changed); rows read back from the
+    written CSV, which replaces the horizon's earlier one."""
+    res = predict(spark, ensure_store(spark, export_dir, store_dir), horizon,
+                  out_dir or predictions_dir(spark, export_dir, horizon))
     return O.read_predictions(spark, res.predictions_path)
 
 
-def train_and_predict(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
+def train_and_predict(spark: SparkSession, export_dir: str, horizon: int = 30, store_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """The one-command flow: check, fit, replace the store, forecast from it
     and write predictions and report."""
-    store_dir = default_store(spark, export_dir)
-    train(ingest_run(spark, export_dir), store_dir)
-    res = predict(spark, store_dir, horizon)
+    store_dir = store_dir or default_store(spark, export_dir)
+    train_store(spark, export_dir, store_dir)
+    res = predict(spark, store_dir, horizon, out_dir or predictions_dir(spark, export_dir, horizon))
     return O.read_predictions(spark, res.predictions_path)
 
 
-def write_predictions(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
+def write_predictions(spark: SparkSession, export_dir: str, horizon: int = 30, store_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """Rows read back from the written prediction CSV."""
-    return predict_forecasts(spark, export_dir, horizon)
+    return predict_forecasts(spark, export_dir, horizon, store_dir, out_dir)
 
 
-def forecast_report(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
-    res = predict(spark, ensure_store(spark, export_dir), horizon)
+def forecast_report(spark: SparkSession, export_dir: str, horizon: int = 30, store_dir: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    res = predict(spark, ensure_store(spark, export_dir, store_dir), horizon,
+                  out_dir or predictions_dir(spark, export_dir, horizon))
     return read_report(spark, res.report_path)
 
 

@@ -12,7 +12,6 @@ lets a lost executor recompute from files instead of from the exports.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import features as FE
 from spendcast.operators.fit import fit_series
 from spendcast.plans.ingest import IngestRun, ingest_run, load_facts
-from spendcast.session import run_dir, shared_dir
+from spendcast.session import output_dir
 from spendcast.sinks import store as S
 
 SUMMARY_COLUMNS = ["n_rows_ingested", "n_channels", "channels_present", "n_campaign_types", "n_campaigns",
@@ -90,9 +89,10 @@ def training_summary(facts: DataFrame, models: DataFrame, cv_mae: float,
             .select(*[F.col(c).cast("long") if c.startswith("n_") else F.col(c) for c in SUMMARY_COLUMNS]))
 
 
-def train(run: IngestRun, store_dir: str, with_tree: bool = True) -> TrainResult:
+def train(run: IngestRun, store_dir: str, with_tree: bool = True, exports: str | None = None) -> TrainResult:
     """Check and load the exports, fit all series and commit a new store
-    version holding models, tree model and training summary."""
+    version holding models, tree model and training summary. `exports` is the
+    fingerprint of the exports, kept to tell later whether they changed."""
     run.check()
     spark = run.spark
     version = S.new_version(store_dir)
@@ -104,43 +104,62 @@ def train(run: IngestRun, store_dir: str, with_tree: bool = True) -> TrainResult
     if with_tree:
         _, _, mae, _ = tree_crosscheck(facts, S.tree_model_path(version))
     S.write_summary(training_summary(facts, models, mae), version)
-    S.commit(spark, version)
+    S.commit(spark, version, exports)
     return TrainResult(version, facts, models, S.read_summary(spark, version))
 
 
 # ---- jobs taking (spark, export_dir) ---------------------------------------
 
 def default_store(spark: SparkSession, export_dir: str) -> str:
-    """The model store of an export folder, under the shared folder."""
-    key = hashlib.sha1(export_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/spendcast/stores/{key}"
+    """The model store of an export folder: the same in every application."""
+    return output_dir(spark, export_dir, "models")
+
+
+def exports_fingerprint(spark: SparkSession, export_dir: str) -> str | None:
+    return S.fingerprint(spark, [f"{export_dir.rstrip('/')}/{t}.parquet" for t in rules.EXPORT_TABLES])
+
+
+def train_store(spark: SparkSession, export_dir: str, store_dir: str | None = None, with_tree: bool = True) -> TrainResult:
+    """Train on the export folder and replace its store, or the one given."""
+    return train(ingest_run(spark, export_dir), store_dir or default_store(spark, export_dir), with_tree,
+                 exports_fingerprint(spark, export_dir))
 
 
 def ensure_store(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> str:
-    """The store to forecast from; trained first when nothing is committed."""
+    """The store to forecast from. It is trained first when nothing is
+    committed or the exports have changed since; without exports, the stored
+    models serve as they are."""
     store_dir = store_dir or default_store(spark, export_dir)
+    exports = exports_fingerprint(spark, export_dir)
     try:
-        S.current_version(spark, store_dir)
+        stale = exports is not None and exports != S.stored_fingerprint(spark, S.current_version(spark, store_dir))
     except FileNotFoundError:
-        train(ingest_run(spark, export_dir), store_dir)
+        stale = True
+    if stale:
+        train_store(spark, export_dir, store_dir)
     return store_dir
 
 
 def train_forecast_models(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fit all series and replace the export folder's model store."""
-    return train(ingest_run(spark, export_dir), store_dir or default_store(spark, export_dir)).models
+    return train_store(spark, export_dir, store_dir).models
 
 
 def model_store(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
     """Train into the store, then read the model rows back from it."""
     store_dir = store_dir or default_store(spark, export_dir)
-    train(ingest_run(spark, export_dir), store_dir)
+    train_store(spark, export_dir, store_dir)
     models, _ = S.load_store(spark, store_dir)
     return models
 
 
 def training_summary_job(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    return train(ingest_run(spark, export_dir), store_dir or default_store(spark, export_dir)).summary
+    return train_store(spark, export_dir, store_dir).summary
+
+
+def feature_matrix(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The numeric predictors of each channel and day that the tree model reads."""
+    return channel_matrix(load_facts(spark, export_dir))[0]
 
 
 def gbt_cv_mae(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -159,7 +178,7 @@ def gbt_fit(spark: SparkSession, export_dir: str, model_dir: str | None = None)
     matrix = matrix.coalesce(1).cache()
     n = matrix.count()
     model = G.gbt_fit(matrix, predictors, n)
-    model.write().overwrite().save(model_dir or f"{run_dir(spark, 'tree')}/tree_model")
+    model.write().overwrite().save(model_dir or output_dir(spark, export_dir, "tree_model"))
     out = model.transform(matrix).select("date", "channel", "revenue", "prediction")
     return out
 

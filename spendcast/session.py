@@ -1,13 +1,16 @@
 """Session helpers: building a session and finding the shared work folder.
 
-Jobs that write tables (model store, predictions, report, incremental
-state) put them under the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach. Only a local
-session without that setting gets a fresh folder of its own.
+Results that must outlast the application (facts, model store, predictions,
+report) go to a fixed place for each export folder, under
+`spark.spendcast.output.dir` or else the warehouse folder. Intermediate tables
+go under the folder the cluster names in `spark.checkpoint.dir`, which every
+executor can reach. Only a local session without that setting gets a fresh
+folder of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,3 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/spendcast/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, export_dir: str, job: str) -> str:
+    """Where a job's lasting result for an export folder is kept: the same
+    place in every application, so a later run finds or replaces it."""
+    root = spark.conf.get("spark.spendcast.output.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/spendcast"
+    key = hashlib.sha1(export_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{key}/{job}"

@@ -8,6 +8,7 @@ leaves the previous store readable and never a mix of the two.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -40,8 +41,26 @@ def new_version(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(spark: SparkSession, version_dir: str) -> None:
-    spark.createDataFrame([(version_dir,)], "version string").write.mode("overwrite").json(
+def fingerprint(spark: SparkSession, paths: list[str]) -> str | None:
+    """A digest of the names, sizes and times of the files at paths; null if
+    none of them exists."""
+    seen = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            for st in [fs.getFileStatus(p), *fs.listStatus(p)]:
+                seen.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest() if seen else None
+
+
+def stored_fingerprint(spark: SparkSession, version_dir: str) -> str | None:
+    """The fingerprint of the exports that a committed version was trained on."""
+    row = spark.read.schema("version string, exports string").json(f"{version_dir}/{COMMIT_MARKER}").first()
+    return row["exports"]
+
+
+def commit(spark: SparkSession, version_dir: str, exports: str | None = None) -> None:
+    spark.createDataFrame([(version_dir, exports)], "version string, exports string").write.mode("overwrite").json(
         f"{version_dir}/{COMMIT_MARKER}")
 
 

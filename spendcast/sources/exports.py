@@ -29,9 +29,11 @@ class Exports:
     errors: dict[str, str] = field(default_factory=dict)
     order: tuple[str, ...] = ()
 
+    session: SparkSession | None = None
+
     @property
     def spark(self) -> SparkSession:
-        return next(iter(self.frames.values())).sparkSession
+        return self.session or next(iter(self.frames.values())).sparkSession
 
 
 def read_exports(spark: SparkSession, export_dir: str,
@@ -48,7 +50,7 @@ def read_exports(spark: SparkSession, export_dir: str,
             frames[t] = spark.read.parquet(f"{export_dir.rstrip('/')}/{t}.parquet")
         except Exception as exc:  # reported by check_sources, not raised here
             errors[t] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-    return Exports(frames=frames, errors=errors, order=tuple(tables))
+    return Exports(frames=frames, errors=errors, order=tuple(tables), session=spark)
 
 
 def exports_from_frames(frames: dict[str, DataFrame]) -> Exports:

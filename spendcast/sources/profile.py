@@ -154,8 +154,7 @@ def source_issues(exports: Exports, roles: dict[str, dict[str, str | None]]) ->
 
 
 def check_sources(exports: Exports, roles: dict[str, dict[str, str | None]]) -> DataFrame:
-    spark = SparkSession.getActiveSession() if not exports.frames else exports.spark
-    return spark.createDataFrame(source_issues(exports, roles), ISSUE_SCHEMA)
+    return exports.spark.createDataFrame(source_issues(exports, roles), ISSUE_SCHEMA)
 
 
 class SourceCheckError(ValueError):

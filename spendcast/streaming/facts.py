@@ -93,11 +93,11 @@ class FactStream:
             days = partials.filter(F.col("batch_id") == batch_id).select("date").distinct()
             partials = partials.join(F.broadcast(days), "date", "left_semi")
         facts = CL.facts_from_partials(partials, divisors)
-        (facts.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (facts.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.state}/facts"))
         days = facts.select("date").distinct()
         daily = A.channel_daily(self.facts().join(F.broadcast(days), "date", "left_semi"))
-        (daily.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.state}/channel_daily"))
         spark.createDataFrame(sorted(current.items()), "source string, divisor double").write.mode(
             "overwrite").parquet(f"{self.state}/divisors/batch_id={batch_id}")
@@ -129,13 +129,13 @@ def export_stream(spark: SparkSession, export_dir: str, state_dir: str | None =
                       max_files_per_trigger)
 
 
-def streaming_fact_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
-    fs = export_stream(spark, export_dir)
+def streaming_fact_ingest(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+    fs = export_stream(spark, export_dir, state_dir)
     fs.run_available()
     return fs.facts()
 
 
-def channel_daily_stream(spark: SparkSession, export_dir: str) -> DataFrame:
-    fs = export_stream(spark, export_dir)
+def channel_daily_stream(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+    fs = export_stream(spark, export_dir, state_dir)
     fs.run_available()
     return fs.channel_daily()

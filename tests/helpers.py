@@ -53,6 +53,7 @@ def mismatches(a: DataFrame, b: DataFrame, keys: list[str], tol: float = 1e-6) -
             bad = bad | ~(x.eqNullSafe(y) | (F.abs(x - y) <= tol * F.greatest(F.lit(1.0), F.abs(x), F.abs(y))))
         else:
             bad = bad | ~x.eqNullSafe(y)
+    bad = F.coalesce(bad, F.lit(True))  # a null on one side only
     if not keys:
         return j.filter(bad)
     missing = F.lit(False)

@@ -2,6 +2,7 @@
 refresh, and the streaming fact table with a restart."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.plans import incremental as INC
-from spendcast.plans.ingest import ingest_run
-from spendcast.plans.train import train
+from spendcast.plans.ingest import check_sources, ingest_run
+from spendcast.plans.predict import predict_forecasts
+from spendcast.plans.train import exports_fingerprint, train, train_store
 from spendcast.sinks import store as S
 from spendcast.streaming.facts import FactStream
 from tests.helpers import mismatches
@@ -70,6 +72,61 @@ def test_model_refresh_equals_full_fit(spark, small_dir, scratch, batch_facts):
     assert mismatches(models, full, MODEL_KEYS).count() == 0
 
 
+@pytest.mark.parametrize("first_id, second_id", [("ra", "rb"), ("rb", "ra")])
+def test_refresh_after_a_stop_misses_no_series(spark, small_dir, scratch, batch_facts, monkeypatch, first_id, second_id):
+    """A run stops right after logging its changes; the next one merges more."""
+    run = ingest_run(spark, small_dir)
+    merger = INC.FactMerger(run, os.path.join(scratch, "stopped"))
+    batches = INC.file_batches(run, 2).cache()
+
+    class Stopped(Exception):
+        pass
+
+    ids = iter((first_id, second_id))
+    monkeypatch.setattr(INC.uuid, "uuid4", lambda: type("Id", (), {"hex": next(ids)})())
+    log = merger._record_changes
+
+    def log_and_stop(*args):
+        log(*args)
+        raise Stopped
+
+    monkeypatch.setattr(merger, "_record_changes", log_and_stop)
+    with pytest.raises(Stopped):
+        merger.merge(batches.filter("batch = 0"))
+    monkeypatch.setattr(merger, "_record_changes", log)
+    merger.merge(batches.filter("batch = 1"))
+    monkeypatch.undo()
+    models = INC.ModelRefresher(merger).refresh()
+    assert mismatches(models, FT.fit_series(batch_facts), MODEL_KEYS).count() == 0
+
+
+def test_stored_models_forecast_without_exports(spark, small_dir, scratch):
+    """Predictions need the store alone; changed exports are noticed."""
+    exports = shutil.copytree(small_dir, os.path.join(scratch, "exports"))
+    store, out = os.path.join(scratch, "models"), os.path.join(scratch, "out")
+    train_store(spark, exports, store, with_tree=False)
+    version = S.current_version(spark, store)
+    first = predict_forecasts(spark, exports, 30, store, out).collect()
+    away = os.path.join(scratch, "nowhere")
+    assert predict_forecasts(spark, away, 30, store, out).collect() == first
+    assert S.current_version(spark, store) == version
+    assert S.stored_fingerprint(spark, version) == exports_fingerprint(spark, exports)
+    os.utime(os.path.join(exports, "meta_export.parquet"), (1, 1))
+    assert S.stored_fingerprint(spark, version) != exports_fingerprint(spark, exports)
+
+
+def test_all_problems_are_reported_when_nothing_is_readable(spark, scratch):
+    issues = check_sources(spark, scratch).collect()
+    assert [r.issue for r in issues] == ["unreadable"] * 3
+
+
+def test_a_null_on_one_side_is_a_mismatch(spark):
+    a = spark.createDataFrame([(1, None)], "k int, v double")
+    b = spark.createDataFrame([(1, 5.0)], "k int, v double")
+    assert mismatches(a, b, ["k"]).count() == 1 == mismatches(b, a, ["k"]).count()
+    assert mismatches(a, a, ["k"]).count() == 0
+
+
 def test_stream_with_restart(spark, small_dir, scratch, batch_facts):
     run = ingest_run(spark, small_dir)
     land = os.path.join(scratch, "landing")
