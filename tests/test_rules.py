@@ -119,7 +119,7 @@ def test_order_statistics_match_numpy(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     ranks = [1, 17, len(vals) // 2, len(vals)]
     expected = np.sort(vals)[[r - 1 for r in ranks]]
-    assert order_statistics(df, "v", ranks, buckets=16, read_limit=50) == pytest.approx(list(expected))
+    assert order_statistics(df, "v", ranks, buckets=16) == pytest.approx(list(expected))
     assert exact_median(df, "v", len(vals)) == pytest.approx(float(np.median(vals)))
 
 
