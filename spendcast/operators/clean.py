@@ -64,7 +64,9 @@ def stage_source(df: DataFrame, source: str, roles: dict[str, str | None]) -> Da
     name_value = raw_name if name_c is not None else F.lit("Unknown")
     type_value = type_c.cast("string") if type_c is not None else default_type
 
+    landed = F.col(rules.LOADED_AT_COLUMN) if rules.LOADED_AT_COLUMN in df.columns else F.lit(None)
     cols = [F.lit(source).alias("source"), F.col(rules.FILE_COLUMN).alias("src_file"),
+            landed.cast("timestamp").alias("loaded_at"),
             channel.alias("channel"), date_text.alias("date_text"),
             raw_id.alias("raw_id"), id_value.alias("campaign_id_raw"),
             raw_name.alias("raw_name"), name_value.alias("campaign_name_raw"),

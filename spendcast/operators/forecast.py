@@ -227,12 +227,6 @@ def prediction_table(forecasts: DataFrame, blend: DataFrame) -> DataFrame:
     return series.unionByName(blended)
 
 
-def ordered_predictions(table: DataFrame) -> DataFrame:
-    """Channel rows, then types, campaigns and the blend."""
-    return (table.orderBy("forecast_period_days", "_order", "channel", "campaign_type", "campaign_id")
-            .drop("_order"))
-
-
 def top_campaigns(forecasts: DataFrame, k: int = 10) -> DataFrame:
     """Per horizon, the k campaigns with the largest P50 revenue; ties by
     channel, then campaign_id. The rank filter lets Spark keep only the top
@@ -254,3 +248,26 @@ def channel_shares(forecasts: DataFrame) -> DataFrame:
     return ch.select(F.col("forecast_period_days").cast("int"), "channel",
                      F.row_number().over(w).cast("int").alias("rank"), "revenue_p50",
                      F.when(total > 0, F.col("revenue_p50") * 100.0 / total).otherwise(F.lit(0.0)).alias("share_pct"))
+
+
+def split_channel_forecast(facts: DataFrame, forecasts: DataFrame, horizon: int = 30) -> DataFrame:
+    """Each channel's P50 revenue split among its campaigns by their share of
+    its revenue over the last `horizon` days, so that ended campaigns get
+    nothing. A channel without revenue in those days is split by all its days.
+
+    The per-channel sums are joined to the campaigns instead of taken over a
+    window, which would hold all campaigns of a channel in one task."""
+    latest = facts.groupBy("channel").agg(F.max("date").alias("latest"))
+    recent = F.when(F.col("date") > F.date_sub("latest", horizon), F.col("revenue")).otherwise(F.lit(0.0))
+    campaigns = facts.join(latest, "channel").groupBy("channel", "campaign_id").agg(
+        F.min_by("campaign_name", "date").alias("campaign_name"), F.min_by("campaign_type", "date").alias("campaign_type"),
+        F.sum(recent).alias("recent_revenue"), F.sum("revenue").alias("all_revenue"))
+    totals = campaigns.groupBy("channel").agg(F.sum("recent_revenue").alias("channel_recent"),
+                                              F.sum("all_revenue").alias("channel_all"))
+    expected = forecasts.filter((F.col("level") == "channel") & (F.col("forecast_period_days") == horizon)).select(
+        "channel", F.col("revenue_p50").alias("channel_revenue_p50"))
+    share = (F.when(F.col("channel_recent") > 0, F.col("recent_revenue") / F.col("channel_recent"))
+             .when(F.col("channel_all") > 0, F.col("all_revenue") / F.col("channel_all")).otherwise(F.lit(0.0)))
+    return campaigns.join(totals, "channel").join(expected, "channel").withColumn("share", share).select(
+        F.lit(horizon).cast("int").alias("forecast_period_days"), "channel", "campaign_id", "campaign_name", "campaign_type",
+        "recent_revenue", "share", "channel_revenue_p50", (F.col("share") * F.col("channel_revenue_p50")).alias("revenue_p50"))

@@ -129,3 +129,23 @@ SELECT level, channel, campaign_type, campaign_id,
             WHEN trend_slope / greatest(daily_revenue_mean, 1e-6) < -0.01 THEN 'declining'
             ELSE 'stable' END AS trend_label
 FROM models""")
+
+SERIES_COVERAGE_SQL = ("WITH " + SERIES_CTE + """
+, gaps AS (
+    SELECT level, channel, type_key, campaign_id, previous + 1 AS gap_start, date - previous - 1 AS days
+    FROM (SELECT *, lag(date) OVER (PARTITION BY level, channel, type_key, campaign_id ORDER BY date) AS previous FROM series)
+    WHERE date - previous > 1
+),
+longest AS (
+    SELECT * FROM gaps
+    QUALIFY row_number() OVER (PARTITION BY level, channel, type_key, campaign_id ORDER BY days DESC, gap_start) = 1
+)
+SELECT s.level, s.channel, coalesce(s.type_key, arg_min(s.ftype, s.date)) AS campaign_type, s.campaign_id,
+       min(s.date) AS first_date, max(s.date) AS last_date, count(*) AS n_obs,
+       max(s.date) - min(s.date) + 1 - count(*) AS n_missing_days,
+       coalesce(any_value(g.days), 0) AS longest_gap_days, any_value(g.gap_start) AS longest_gap_start,
+       (SELECT max(date) FROM facts) - max(s.date) AS days_since_last
+FROM series s LEFT JOIN longest g
+  ON g.level = s.level AND g.channel = s.channel AND g.type_key IS NOT DISTINCT FROM s.type_key
+ AND g.campaign_id IS NOT DISTINCT FROM s.campaign_id
+GROUP BY s.level, s.channel, s.type_key, s.campaign_id""")

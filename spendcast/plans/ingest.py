@@ -12,6 +12,9 @@ Spark plan with a shuffle for the micros decision and one for the merge.
 
 from __future__ import annotations
 
+import math
+import warnings
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +23,11 @@ from pyspark.sql import functions as F
 from spendcast.functions import rules
 from spendcast.operators import aggregate as A
 from spendcast.operators import clean as CL
+from spendcast.operators import history as H
+from spendcast.operators import reconcile as R
 from spendcast.session import output_dir
 from spendcast.sources import exports as X
+from spendcast.sources.csv_exports import read_csv_exports
 from spendcast.sources import profile as P
 
 
@@ -29,11 +35,20 @@ class IngestRun:
     """The stages of one ingest over a set of exports, built lazily.
 
     `id_limit` bounds the distinct values of a campaign-id column; the load
-    uses no bound by default, since campaign counts grow with the data."""
+    uses no bound by default, since campaign counts grow with the data.
+    `chosen` names columns by source and role, which then aren't detected;
+    None says that the source has no such column."""
 
-    def __init__(self, exports: X.Exports, id_limit: int | None = None):
+    def __init__(self, exports: X.Exports, id_limit: int | None = None,
+                 chosen: Mapping[str, Mapping[str, str | None]] | None = None):
         self.exports = exports
         self.id_limit = id_limit
+        self.chosen = chosen or {}
+        for source, roles in self.chosen.items():
+            columns = self.exports.frames[source].columns if source in self.exports.frames else []
+            wrong = [f"{r}: {c}" for r, c in roles.items() if r not in rules.ROLES or c is not None and c not in columns]
+            if wrong:
+                raise ValueError(f"{source} has no such role or column: {', '.join(wrong)}")
 
     @property
     def spark(self) -> SparkSession:
@@ -49,7 +64,10 @@ class IngestRun:
 
     @cached_property
     def roles(self) -> dict:
-        return P.role_map(self.roles_df)
+        if all(set(rules.ROLES) <= set(self.chosen.get(s, ())) for s in self.exports.frames):
+            return {s: dict(r) for s, r in self.chosen.items()}  # nothing to detect
+        found = P.role_map(self.roles_df)
+        return {s: {**found.get(s, {}), **self.chosen.get(s, {})} for s in self.exports.frames}
 
     @cached_property
     def issues(self) -> list[tuple]:
@@ -170,9 +188,48 @@ def kpi_ratios(spark: SparkSession, export_dir: str) -> DataFrame:
     return load_facts(spark, export_dir).select("date", "channel", "campaign_id", "roas", "cpc", "ctr", "cvr")
 
 
-def ingest_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ingest job: check, load, write facts and quality report."""
-    return write_facts(ingest_run(spark, export_dir), out_dir or output_dir(spark, export_dir, "facts"))
+def ingest_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                   chosen: Mapping[str, Mapping[str, str | None]] | None = None) -> DataFrame:
+    """The ingest job: check, load, write facts and quality report. `chosen`
+    names columns by source and role where detection would pick others."""
+    run = IngestRun(X.read_exports(spark, export_dir), chosen=chosen)
+    return write_facts(run, out_dir or output_dir(spark, export_dir, "facts"))
+
+
+def ingest_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None,
+                       chosen: Mapping[str, Mapping[str, str | None]] | None = None) -> DataFrame:
+    """The ingest job on a folder of headered CSV files; sources are named by
+    their channel, such as `Google Ads`."""
+    run = IngestRun(read_csv_exports(spark, csv_dir), chosen=chosen)
+    return write_facts(run, out_dir or output_dir(spark, csv_dir, "facts"))
+
+
+def reconcile_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                      facts: DataFrame | None = None) -> DataFrame:
+    """What became of each file's rows and money. Dropped rows are written to
+    `quarantine/<source>` for correction. A warning tells if the loaded totals
+    differ from those of the facts, by default the ones these exports give."""
+    run = ingest_run(spark, export_dir)
+    run.check()
+    out_dir = out_dir or output_dir(spark, export_dir, "reconciliation")
+    for source, df in run.exports.frames.items():
+        R.dropped_rows(df, run.roles[source]["date"]).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
+    R.reconcile_files(run.staged, run.divisors).write.mode("overwrite").parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    loaded = files.agg(F.sum("spend_loaded"), F.sum("revenue_loaded")).first()
+    known = (run.facts if facts is None else facts).agg(F.sum("spend"), F.sum("revenue")).first()
+    for measure, ours, theirs in zip(("spend", "revenue"), loaded, known):
+        if not math.isclose(ours or 0.0, theirs or 0.0, rel_tol=1e-9, abs_tol=0.01):
+            warnings.warn(f"the files loaded {measure} {ours}, but the facts hold {theirs}")
+    return files
+
+
+def landing_completeness(spark: SparkSession, export_dir: str) -> DataFrame:
+    return H.landing_completeness(ingest_run(spark, export_dir).cleaned)
+
+
+def series_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
+    return H.series_coverage(load_facts(spark, export_dir))
 
 
 def quality_report(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ these statements and compare the Spark results with them.
 
 CLEAN_ROWS_CTE = r"""
 raw_rows AS (
-    SELECT 'gads_export' AS source, src_file, segments_date AS date_text,
+    SELECT 'gads_export' AS source, src_file, loaded_at, segments_date AS date_text,
            CAST(campaign_id AS VARCHAR) AS campaign_id, campaign_name AS raw_name,
            campaign_advertising_channel_type AS raw_type, true AS has_type,
            CAST(metrics_cost_micros AS DOUBLE) AS spend, CAST(metrics_conversions_value AS DOUBLE) AS revenue,
@@ -16,12 +16,12 @@ raw_rows AS (
            CAST(metrics_conversions AS DOUBLE) AS conversions, CAST(campaign_budget_amount AS DOUBLE) AS daily_budget
     FROM gads_export
     UNION ALL
-    SELECT 'msads_export', src_file, TimePeriod, CAST(CampaignId AS VARCHAR), CampaignName, CampaignType, true,
+    SELECT 'msads_export', src_file, loaded_at, TimePeriod, CAST(CampaignId AS VARCHAR), CampaignName, CampaignType, true,
            CAST(Spend AS DOUBLE), CAST(Revenue AS DOUBLE), CAST(Clicks AS DOUBLE), CAST(Impressions AS DOUBLE),
            CAST(Conversions AS DOUBLE), CAST(DailyBudget AS DOUBLE)
     FROM msads_export
     UNION ALL
-    SELECT 'meta_export', src_file, date_start, CAST(campaign_id AS VARCHAR), campaign_name, NULL, false,
+    SELECT 'meta_export', src_file, loaded_at, date_start, CAST(campaign_id AS VARCHAR), campaign_name, NULL, false,
            CAST(spend AS DOUBLE), CAST(conversion AS DOUBLE), CAST(clicks AS DOUBLE), CAST(impressions AS DOUBLE),
            CAST(conversion AS DOUBLE), CAST(daily_budget AS DOUBLE)
     FROM meta_export
@@ -51,7 +51,7 @@ micros AS (
     GROUP BY source
 ),
 clean_rows AS (
-    SELECT r.date, r.channel, r.campaign_id,
+    SELECT r.date, r.channel, r.campaign_id, r.loaded_at,
         replace(coalesce(r.raw_name, 'Unknown'), '|', '-') AS campaign_name,
         CASE upper(r.type_value)
             WHEN 'SEARCH' THEN 'Search' WHEN 'SHOPPING' THEN 'Shopping' WHEN 'DISPLAY' THEN 'Display'
@@ -251,3 +251,32 @@ WITH raw AS (
 SELECT source, raw_id, raw_name, CAST(raw_id AS VARCHAR) AS campaign_id,
        replace(coalesce(raw_name, 'Unknown'), '|', '-') AS campaign_name, count(*) AS n_rows
 FROM raw GROUP BY ALL"""
+
+LANDING_COMPLETENESS_SQL = ("WITH " + CLEAN_ROWS_CTE + """
+, lags AS (
+    SELECT channel, date_diff('day', date, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days, count(*) AS n_rows,
+           sum(spend) AS spend, sum(revenue) AS revenue
+    FROM clean_rows GROUP BY ALL
+)
+SELECT l.channel, l.lag_days, l.n_rows, l.spend, l.revenue,
+       coalesce(sum(e.spend) / nullif(any_value(t.spend), 0), 0) AS spend_share,
+       coalesce(sum(e.revenue) / nullif(any_value(t.revenue), 0), 0) AS revenue_share
+FROM lags l JOIN lags e ON e.channel = l.channel AND e.lag_days <= l.lag_days
+JOIN (SELECT channel, sum(spend) AS spend, sum(revenue) AS revenue FROM clean_rows GROUP BY channel) t ON t.channel = l.channel
+GROUP BY l.channel, l.lag_days, l.n_rows, l.spend, l.revenue""")
+
+RECONCILE_EXPORTS_SQL = ("WITH " + CLEAN_ROWS_CTE + """
+, money AS (
+    SELECT t.source, t.src_file, t.date,
+           CASE WHEN t.spend IS NULL OR isnan(t.spend) THEN 0 ELSE t.spend END / (CASE WHEN m.micros THEN 1e6 ELSE 1 END) AS s,
+           CASE WHEN t.revenue IS NULL OR isnan(t.revenue) THEN 0 ELSE t.revenue END AS r
+    FROM typed t JOIN micros m USING (source)
+)
+SELECT source, src_file, count(*) AS n_rows, count(*) - count(date) AS n_dropped, count(date) AS n_kept,
+       sum(s) AS spend_exported, coalesce(sum(s) FILTER (WHERE date IS NULL), 0) AS spend_dropped,
+       coalesce(sum(s) FILTER (WHERE date IS NOT NULL AND s < 0), 0) AS spend_negative,
+       coalesce(sum(s) FILTER (WHERE date IS NOT NULL AND s >= 0), 0) AS spend_loaded,
+       sum(r) AS revenue_exported, coalesce(sum(r) FILTER (WHERE date IS NULL), 0) AS revenue_dropped,
+       coalesce(sum(r) FILTER (WHERE date IS NOT NULL AND r < 0), 0) AS revenue_negative,
+       coalesce(sum(r) FILTER (WHERE date IS NOT NULL AND r >= 0), 0) AS revenue_loaded
+FROM money GROUP BY source, src_file""")

@@ -154,6 +154,15 @@ def channel_shares(spark: SparkSession, export_dir: str, horizon: int = 30) -> D
     return FC.channel_shares(FC.forecast_series(_models(spark, export_dir, ("channel",)), [horizon]))
 
 
+def split_channel_forecast(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
+    """Campaign plans that add up to their channel's forecast. The facts are
+    written once, since the forecast and the shares both read them."""
+    path = run_dir(spark, "split_forecast")
+    load_facts(spark, export_dir).write.parquet(path)
+    facts = spark.read.parquet(path)
+    return FC.split_channel_forecast(facts, FC.forecast_series(FT.fit_series(facts, ("channel",)), [horizon]), horizon)
+
+
 def channel_forecast_30d(spark: SparkSession, export_dir: str) -> DataFrame:
     """What revenue and ROAS each channel should expect over the next 30
     days, straight from the exports (channel series only)."""
