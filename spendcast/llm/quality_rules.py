@@ -86,8 +86,12 @@ RULES: Mapping[str, Callable[[Column, Column], Column]] = {
 def order_rules(docs: DataFrame, rules: Mapping[str, Callable] = RULES, text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second, the most first, as measured on at
-    most sample_rows rows of docs. An empty table keeps the given order."""
-    sample = docs.select(F.col(text).alias("text"), words(F.col(text)).alias("ws")).limit(sample_rows).cache()
+    most sample_rows rows of docs. An empty table keeps the given order.
+
+    `take` reads only the first partitions; a limit inside the plan would
+    shuffle that many rows of every partition."""
+    rows = docs.select(F.col(text).alias("text")).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string").select("text", words(F.col("text")).alias("ws")).cache()
     try:
         if not sample.count():
             return list(rules)
