@@ -2,12 +2,14 @@
 
 State, all under one folder:
 
-    partials/run_id=R   partial facts of the files merged by run R
+    partials/run_id=R   partial facts of the files merged by run R, by month, so
+                        that a run reads only the months it touches
     files/run_id=R      the files of run R: written last, it commits R
     applied/run_id=R    R's dates have been rebuilt in the fact table
     changes/run_id=B    fact keys whose values changed when the runs B were
                         applied together
     refreshed/run_id=B  B's changes have been refitted in the model store
+    divisors/N          spend units (whole or millionths) after the Nth rebuild
     facts/date=D        the fact table, one partition per day
     models/             model store (versioned, atomically replaced)
 
@@ -16,7 +18,8 @@ writing their file list, then rebuilds the fact rows of every day those
 partials touch from the partials of all committed runs. A run that stopped
 before its commit leaves partials nobody reads; one that stopped after it
 is finished by the next run, which rebuilds the days of every committed
-but not yet applied run. So the fact table always converges to a full
+but not yet applied run. When new rows change what unit a source's spend is
+taken to be in, every day is rebuilt. So the fact table always converges to a full
 rebuild over exactly the committed files, each counted once.
 """
 
@@ -39,9 +42,16 @@ from spendcast.sinks import store as S
 FACTS_SCHEMA = ("date date, channel string, campaign_id string, campaign_name string, campaign_type string, "
                 "spend double, revenue double, clicks double, impressions double, conversions double, "
                 "daily_budget double, roas double, cpc double, ctr double, cvr double")
+UNITS_SCHEMA = "source string, divisor double"
 FACT_VALUE_COLUMNS = ["campaign_name", "campaign_type", *CL.MEASURES, *CL.RATIO_COLUMNS]
 
 
+def write_by_month(rows: DataFrame, path: str) -> None:
+    """By month, as days would make very many small files."""
+    months = rows.withColumn("month", 100 * F.year("date") + F.month("date"))
+    months.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+
+
 class FactMerger:
     """Merges landed export files into a fact table kept under `state_dir`."""
 
@@ -89,7 +99,7 @@ class FactMerger:
             rid = f"r{uuid.uuid4().hex}"
             rows = self.run.staged.join(new_files, ["source", "src_file"], "left_semi")
             parts = CL.partial_facts(CL.cleaned_rows(rows, None))
-            parts.write.mode("overwrite").parquet(f"{self.state}/partials/run_id={rid}")
+            write_by_month(parts, f"{self.state}/partials/run_id={rid}")
             new_files.write.mode("overwrite").parquet(f"{self.state}/files/run_id={rid}")
         self.apply_pending()
         return rid
@@ -102,20 +112,33 @@ class FactMerger:
             return
         spark = self.spark
         partials = spark.read.parquet(f"{self.state}/partials").filter(F.col("run_id").isin(sorted(committed)))
-        touched = (partials.filter(F.col("run_id").isin(pending)).select("date").distinct())
-        divisors = self.run.divisors
-        new = CL.facts_from_partials(partials.join(F.broadcast(touched), "date", "left_semi"), divisors)
+        units = {r["source"]: float(r["divisor"]) for r in self.run.divisors.collect()}
+        rebuilds, known = self._last_units()
+        flipped = known is not None and known != units
+        touched = (partials if flipped else partials.filter(F.col("run_id").isin(pending))).select("month", "date").distinct()
+        divisors = spark.createDataFrame(sorted(units.items()), UNITS_SCHEMA)
+        new = CL.facts_from_partials(partials.join(F.broadcast(touched), ["month", "date"], "left_semi"), divisors)
         # Named for all pending runs: a stopped attempt's log lacks the changes of later ones.
-        batch = hashlib.sha1(" ".join(pending).encode()).hexdigest()
+        batch = hashlib.sha1(" ".join([str(rebuilds), *pending]).encode()).hexdigest()
         new.write.mode("overwrite").parquet(f"{self.state}/staging/{batch}")
         new = spark.read.parquet(f"{self.state}/staging/{batch}")
         self._record_changes(batch, new, touched)
         (new.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.state}/facts"))
+        divisors.coalesce(1).write.mode("overwrite").parquet(f"{self.state}/divisors/{rebuilds + 1}")
         for r in pending:
             spark.createDataFrame([(r,)], "run_id string").write.mode("overwrite").parquet(
                 f"{self.state}/applied/run_id={r}")
 
+    def _last_units(self) -> tuple[int, dict[str, float] | None]:
+        """How many rebuilds are complete, and the spend divisor of each source in the last one."""
+        done = [int(n) for n in S.list_children(self.spark, f"{self.state}/divisors")
+                if S.path_exists(self.spark, f"{self.state}/divisors/{n}/_SUCCESS")]
+        if not done:
+            return 0, None
+        rows = self.spark.read.schema(UNITS_SCHEMA).parquet(f"{self.state}/divisors/{max(done)}").collect()
+        return max(done), {r["source"]: r["divisor"] for r in rows}
+
     def _record_changes(self, rid: str, new: DataFrame, touched: DataFrame) -> None:
         """Keys whose fact values differ from the current table, with old
         and new type. Kept once written, so a rerun after the fact write

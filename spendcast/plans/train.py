@@ -12,9 +12,12 @@ lets a lost executor recompute from files instead of from the exports.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions import rules
@@ -23,7 +26,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import features as FE
 from spendcast.operators.fit import fit_series
 from spendcast.plans.ingest import IngestRun, ingest_run, load_facts
-from spendcast.session import output_dir
+from spendcast.session import output_dir, run_dir
 from spendcast.sinks import store as S
 
 SUMMARY_COLUMNS = ["n_rows_ingested", "n_channels", "channels_present", "n_campaign_types", "n_campaigns",
@@ -45,24 +48,41 @@ def channel_list(facts: DataFrame) -> list[str]:
     return [r[0] for r in facts.select("channel").distinct().orderBy("channel").collect()]
 
 
-def channel_matrix(facts: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    channels = channel_list(facts)
-    feats = FE.channel_features(A.channel_daily(facts))
-    return FE.feature_matrix(feats, channels), channels, FE.predictor_columns(channels)
+def totals_matrix(daily: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """(matrix, channels, predictors) of the daily channel totals."""
+    channels = channel_list(daily)
+    return FE.feature_matrix(FE.channel_features(daily), channels), channels, FE.predictor_columns(channels)
 
 
-def tree_crosscheck(facts: DataFrame, model_path: str | None = None,
-                    parallelism: int = 6) -> tuple[int, int, float, object]:
-    """(rows, folds, CV MAE, final model) of the tree model on the channel
-    feature matrix; the final model is saved when a path is given."""
-    matrix, _, predictors = channel_matrix(facts)
-    matrix = G.prepared_matrix(matrix)
-    n = matrix.count()
-    n_folds, mae, model = G.cross_validate_and_fit(matrix, predictors, n, parallelism)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    matrix.unpersist()
-    return n, n_folds, mae, model
+def channel_matrix(facts: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    return totals_matrix(A.channel_daily(facts))
+
+
+def tree_key(daily: DataFrame) -> str:
+    """A digest of what a tree model depends on: the daily channel totals, to
+    a millionth, and the training parameters."""
+    amounts = [F.round(c, 6) for c in A.SUMS6]
+    rows = daily.agg(F.count("*"), F.sum(F.xxhash64("date", "channel", "n_campaigns", *amounts).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((*rows, rules.GBT_PARAMS, rules.GBT_SMALL_PARAMS, rules.SEED)).encode()).hexdigest()
+
+
+def tree_crosscheck(daily: DataFrame, store_dir: str, parallelism: int = 6) -> tuple[Row, str]:
+    """(scores, path of the final model) of the tree model on the daily channel
+    totals. It is trained once and kept in the store: jobs with the same totals
+    find it there."""
+    spark = daily.sparkSession
+    place = f"{store_dir.rstrip('/')}/trees/{tree_key(daily)}"
+    tree = S.finished_tree(spark, place)
+    if tree is None:
+        tree = f"{place}/{uuid.uuid4().hex}"
+        matrix, _, predictors = totals_matrix(daily)
+        matrix = G.prepared_matrix(matrix)
+        n = matrix.count()
+        n_folds, mae, model = G.cross_validate_and_fit(matrix, predictors, n, parallelism)
+        matrix.unpersist()
+        model.write().save(S.tree_model_path(tree))
+        S.finish_tree(spark, tree, n, n_folds, mae)
+    return S.tree_scores(spark, tree).first(), S.tree_model_path(tree)
 
 
 def training_summary(facts: DataFrame, models: DataFrame, cv_mae: float,
@@ -100,11 +120,12 @@ def train(run: IngestRun, store_dir: str, with_tree: bool = True, exports: str |
     facts = spark.read.parquet(f"{version}/facts")
     S.write_models(fit_series(facts), version)
     models = S.read_models(spark, version)
-    mae = 0.0
+    mae, tree = 0.0, None
     if with_tree:
-        _, _, mae, _ = tree_crosscheck(facts, S.tree_model_path(version))
+        scores, tree = tree_crosscheck(A.channel_daily(facts), store_dir)
+        mae = scores["mae"]
     S.write_summary(training_summary(facts, models, mae), version)
-    S.commit(spark, version, exports)
+    S.commit(spark, version, exports, tree)
     return TrainResult(version, facts, models, S.read_summary(spark, version))
 
 
@@ -162,25 +183,25 @@ def feature_matrix(spark: SparkSession, export_dir: str) -> DataFrame:
     return channel_matrix(load_facts(spark, export_dir))[0]
 
 
-def gbt_cv_mae(spark: SparkSession, export_dir: str) -> DataFrame:
-    matrix, _, predictors = channel_matrix(load_facts(spark, export_dir))
-    matrix = G.prepared_matrix(matrix)
-    n = matrix.count()
-    k, mae = G.gbt_cv_mae(matrix, predictors, n)
-    return spark.createDataFrame([(n, k, mae)], "n_rows long, n_folds int, mae double")
-
-
-def gbt_fit(spark: SparkSession, export_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the final tree model on all rows, save it, and give its fitted
-    value for every channel-day."""
-    facts = load_facts(spark, export_dir)
-    matrix, _, predictors = channel_matrix(facts)
-    matrix = matrix.coalesce(1).cache()
-    n = matrix.count()
-    model = G.gbt_fit(matrix, predictors, n)
-    model.write().overwrite().save(model_dir or output_dir(spark, export_dir, "tree_model"))
-    out = model.transform(matrix).select("date", "channel", "revenue", "prediction")
-    return out
+def daily_totals(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The daily channel totals, written once, since training reads them several times."""
+    path = run_dir(spark, "channel_totals")
+    A.channel_daily(load_facts(spark, export_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def gbt_cv_mae(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The cross-validated error of the tree model, from the store if it was trained on the same totals."""
+    scores, _ = tree_crosscheck(daily_totals(spark, export_dir), store_dir or default_store(spark, export_dir))
+    return spark.createDataFrame([scores], S.TREE_SCORES)
+
+
+def gbt_fit(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The fitted value of the stored tree model for every channel-day; it is
+    trained first unless the store has one for the same totals."""
+    daily = daily_totals(spark, export_dir)
+    _, model = tree_crosscheck(daily, store_dir or default_store(spark, export_dir))
+    return PipelineModel.load(model).transform(totals_matrix(daily)[0]).select("date", "channel", "revenue", "prediction")
 
 
 def time_series_folds(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """A model store that is replaced atomically.
 
 Each save writes a complete new version folder (model rows partitioned by
-level, the training summary, the tree model) and only then a commit
-marker. Readers take the newest committed version, so an interrupted save
+level, the training summary) and only then a commit marker, which also names
+the tree model. Versions trained on the same daily totals share one. Readers take the newest committed version, so an interrupted save
 leaves the previous store readable and never a mix of the two.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators.fit import MODEL_COLUMNS, MODEL_SCHEMA
 
 COMMIT_MARKER = "_committed"
+TREE_SCORES = "n_rows long, n_folds int, mae double"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,9 +60,10 @@ def stored_fingerprint(spark: SparkSession, version_dir: str) -> str | None:
     return row["exports"]
 
 
-def commit(spark: SparkSession, version_dir: str, exports: str | None = None) -> None:
-    spark.createDataFrame([(version_dir, exports)], "version string, exports string").write.mode("overwrite").json(
-        f"{version_dir}/{COMMIT_MARKER}")
+def commit(spark: SparkSession, version_dir: str, exports: str | None = None, tree: str | None = None) -> None:
+    """Make the version current. `tree` is the path of its tree model."""
+    spark.createDataFrame([(version_dir, exports, tree)], "version string, exports string, tree string").write.mode(
+        "overwrite").json(f"{version_dir}/{COMMIT_MARKER}")
 
 
 def current_version(spark: SparkSession, store_dir: str) -> str:
@@ -88,8 +90,23 @@ def read_summary(spark: SparkSession, version_dir: str) -> DataFrame:
     return spark.read.parquet(f"{version_dir}/training_summary")
 
 
-def tree_model_path(version_dir: str) -> str:
-    return f"{version_dir}/tree_model"
+def tree_model_path(tree_dir: str) -> str:
+    return f"{tree_dir}/model"
+
+
+def finish_tree(spark: SparkSession, tree_dir: str, n_rows: int, n_folds: int, mae: float) -> None:
+    """Write the scores beside a saved tree model, which marks it as complete."""
+    spark.createDataFrame([(n_rows, n_folds, mae)], TREE_SCORES).coalesce(1).write.parquet(f"{tree_dir}/scores")
+
+
+def finished_tree(spark: SparkSession, place: str) -> str | None:
+    """A complete tree model's folder under place, or None."""
+    return next((f"{place}/{name}" for name in list_children(spark, place)
+                 if path_exists(spark, f"{place}/{name}/scores/_SUCCESS")), None)
+
+
+def tree_scores(spark: SparkSession, tree_dir: str) -> DataFrame:
+    return spark.read.schema(TREE_SCORES).parquet(f"{tree_dir}/scores")
 
 
 def load_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:

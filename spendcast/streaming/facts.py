@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import aggregate as A
 from spendcast.operators import clean as CL
-from spendcast.plans.incremental import FACTS_SCHEMA
+from spendcast.plans.incremental import FACTS_SCHEMA, write_by_month
 from spendcast.plans.ingest import ingest_run
 from spendcast.session import run_dir
 from spendcast.sinks import store as S
@@ -81,8 +81,7 @@ class FactStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         staged = batch.persist()
-        CL.partial_facts(CL.cleaned_rows(staged, None)).write.mode("overwrite").parquet(
-            f"{self.state}/partials/batch_id={batch_id}")
+        write_by_month(CL.partial_facts(CL.cleaned_rows(staged, None)), f"{self.state}/partials/batch_id={batch_id}")
         CL.spend_stats(staged).write.mode("overwrite").parquet(f"{self.state}/stats/batch_id={batch_id}")
         staged.unpersist()
         divisors = self._divisors_so_far(batch_id).select("source", "divisor").cache()
@@ -90,8 +89,8 @@ class FactStream:
         previous = self._previous_divisors(batch_id - 1)
         partials = spark.read.parquet(f"{self.state}/partials").filter(F.col("batch_id") <= batch_id)
         if previous is not None and previous == current:
-            days = partials.filter(F.col("batch_id") == batch_id).select("date").distinct()
-            partials = partials.join(F.broadcast(days), "date", "left_semi")
+            days = partials.filter(F.col("batch_id") == batch_id).select("month", "date").distinct()
+            partials = partials.join(F.broadcast(days), ["month", "date"], "left_semi")
         facts = CL.facts_from_partials(partials, divisors)
         (facts.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.state}/facts"))

@@ -7,12 +7,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.functions import rules
+from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.plans import incremental as INC
 from spendcast.plans.ingest import check_sources, ingest_run
 from spendcast.plans.predict import predict_forecasts
-from spendcast.plans.train import exports_fingerprint, train, train_store
+from spendcast.plans.train import exports_fingerprint, gbt_cv_mae, gbt_fit, train, train_store
 from spendcast.sinks import store as S
 from spendcast.streaming.facts import FactStream
 from tests.helpers import mismatches
@@ -52,7 +54,7 @@ def test_incremental_merge_survives_stop_and_rerun(spark, small_dir, scratch, ba
     # A run stopped after writing partials but before its commit.
     rows = run.staged.join(batches.filter("batch = 1").select("source", "src_file"), ["source", "src_file"], "left_semi")
     from spendcast.operators import clean as CL
-    CL.partial_facts(CL.cleaned_rows(rows, None)).write.parquet(f"{merger.state}/partials/run_id=rstopped")
+    INC.write_by_month(CL.partial_facts(CL.cleaned_rows(rows, None)), f"{merger.state}/partials/run_id=rstopped")
     merger.merge(batches.filter("batch = 0"))
     merger.merge(batches.filter("batch = 0"))  # rerun: nothing new
     merger.merge(batches.filter("batch >= 1"))
@@ -60,6 +62,35 @@ def test_incremental_merge_survives_stop_and_rerun(spark, small_dir, scratch, ba
     assert merger.merged_files().count() == batches.count()
 
 
+def test_changed_spend_units_rebuild_every_day(spark, small_dir, scratch, batch_facts):
+    """The first merge takes all spend as whole units; the next one corrects the days it doesn't touch too."""
+    run = ingest_run(spark, small_dir)
+    batches = INC.file_batches(run, 2).cache()
+    early = ingest_run(spark, small_dir)
+    early.divisors = run.divisors.withColumn("divisor", F.lit(1.0))
+    state = os.path.join(scratch, "units")
+    INC.FactMerger(early, state).merge(batches.filter("batch = 0"))
+    merger = INC.FactMerger(run, state)
+    merger.merge(batches.filter("batch = 1"))
+    assert mismatches(merger.facts(), batch_facts, FACT_KEYS).count() == 0
+
+
+def test_a_tree_model_is_trained_once(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setitem(rules.GBT_PARAMS, "maxIter", 3)
+    first = gbt_cv_mae(spark, small_dir, scratch).first()
+    assert first.n_folds > 0 and first.mae > 0
+
+    def trained_again(*args, **kwargs):
+        raise AssertionError
+
+    monkeypatch.setattr(G, "cross_validate_and_fit", trained_again)
+    assert gbt_cv_mae(spark, small_dir, scratch).first() == first
+    assert gbt_fit(spark, small_dir, scratch).filter("prediction is not null").count() == first.n_rows
+    monkeypatch.setitem(rules.GBT_PARAMS, "maxIter", 4)
+    with pytest.raises(AssertionError):
+        gbt_cv_mae(spark, small_dir, scratch)
+
+
 def test_model_refresh_equals_full_fit(spark, small_dir, scratch, batch_facts):
     run = ingest_run(spark, small_dir)
     merger = INC.FactMerger(run, os.path.join(scratch, "refresh"))
