@@ -3,14 +3,15 @@
 A page is a sequence of words and tags. Words score positive and tags
 negative, and a linear scan finds the contiguous stretch with the largest sum.
 How much a tag costs is learned from labelled pages: those that mark their
-main content with an `article` or `main` element show which tags occur inside
-content and which around it, so links and list items of menus cost much and
-paragraphs almost nothing.
+main content with a single `article` or `main` element show which tags occur
+inside content and which around it, so links and list items of menus cost much
+and paragraphs almost nothing. The text of a page is found by these costs
+alone, whether or not it has such an element.
 
-Elements that never hold the article (menus, forms, scripts, sidebars,
-adverts, notices, comments and the like) are left out wherever they stand and
-don't split the stretch. Character references are decoded, white space inside
-a block becomes one space, and blocks are joined by line breaks.
+Elements beside the article (menus, forms, scripts, sidebars, adverts, notices,
+comments and the like) are left out wherever they stand and don't split the
+stretch. Character references are decoded, white space inside a block becomes
+one space, and blocks are joined by line breaks.
 
 A null or empty page has an empty text. Pages are handled one by one.
 """
@@ -41,54 +42,63 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 "
                     "h3 h4 h5 h6 header hr li main nav ol p pre section table tbody tfoot thead tr ul").split())
-MAIN = frozenset(("article", "main"))
-#: Elements that hold no part of an article, by tag, and by a word of their class, id or role.
-LEFT_OUT = frozenset("head nav footer aside form button select textarea iframe object dialog menu".split())
+#: Elements that hold no part of an article.
+LEFT_OUT = frozenset("head nav footer aside button select textarea iframe object dialog menu".split())
+#: Words of a class, id or role that speak against an element, as `form` does.
 LEFT_OUT_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo related "
     "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget").split())
+#: Stands for an element of LEFT_OUT among the names that speak against a text.
+ALWAYS = "<>"
 #: The least and the most that a tag can cost; a word is worth 1.
 LEAST, MOST = 0.01, 5.0
 
 
-def left_out(tag: str, attributes: str, inside_main: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not inside_main:
-        return True
-    if tag in ("html", "body", "main") or "=" not in attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
-    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+def names_against(tag: str, attributes: str, parent: str) -> list[str]:
+    """The names that speak for leaving an element out."""
+    if tag in LEFT_OUT or tag == "header" and parent in ("", "html", "body"):
+        return [ALWAYS]
+    if tag in ("html", "body", "main"):
+        return []
+    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower().split() if "=" in attributes else []
+    return ["<form>"] * (tag == "form") + [n for n in names if not LEFT_OUT_NAMES.isdisjoint(re.split("[_-]+", n))]
 
 
-def parse(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(tag, text, in main, left out) in page order; a text has an empty tag."""
-    open_tags: list[tuple[str, bool, bool]] = []
-    main = out = False
+def parse(page: str) -> list[tuple[str, str, tuple[str, ...]]]:
+    """(tag, text, names against it) in page order; a text has an empty tag."""
+    parsed, open_tags, against = [], [], ()
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
-                yield "", m[0], main, out
+                parsed.append(("", m[0], against))
             continue
-        yield tag, "", main, out
+        if tag == "body" and not m[2]:  # also ends a head that isn't closed
+            open_tags, against = [], ()
+        parsed.append((tag, "", against))
         if m[2]:
-            if any(tag == t for t, _, _ in open_tags):
+            if any(tag == t for t, _ in open_tags):
                 while open_tags:
-                    name, main, out = open_tags.pop()
+                    name, against = open_tags.pop()
                     if name == tag:
                         break
         elif tag not in VOID and not m[4].endswith("/"):
-            open_tags.append((tag, main, out))
-            out = out or left_out(tag, m[4], main)
-            main = main or tag in MAIN and not out
+            new = names_against(tag, m[4], open_tags[-1][0] if open_tags else "")
+            open_tags.append((tag, against))
+            against = (*against, *(n for n in dict.fromkeys(new) if n not in against))
+    return parsed
 
 
 def tag_counts(page: str) -> Counter:
-    """How often each tag occurs inside (`+tag`) and outside (`-tag`) the
-    main element; nothing for a page that marks none."""
-    counts = Counter(("+" if main else "-") + tag for tag, _, main, _ in parse(page) if tag)
-    return counts if any(k[0] == "+" for k in counts) else Counter()
+    """How often each tag occurs inside (`+tag`) and outside (`-tag`) the main
+    content; nothing for a page that doesn't mark it by a single element."""
+    tags = [tag for tag, _, _ in parse(page) if tag]
+    for label in ("article", "main"):
+        ends = [k for k, tag in enumerate(tags) if tag == label]
+        if len(ends) == 2:
+            return Counter(("+" if ends[0] < k < ends[1] else "-") + tag for k, tag in enumerate(tags))
+    return Counter()
 
 
 @F.pandas_udf(MapType(StringType(), LongType()))
@@ -109,16 +119,12 @@ def learn_costs(pages: DataFrame, column: str = "html", sample: int = SAMPLE_PAG
 
 def main_text(page: str | None, costs: Mapping[str, float]) -> str:
     """The text of the page's best-scoring stretch."""
-    parsed = list(parse(page or ""))
-    has_main = any(main for _, _, main, _ in parsed)
+    parsed = [(tag, text, bool(against)) for tag, text, against in parse(page or "")]
     best, best_span, score, start = 0.0, (0, 0), 0.0, 0
-    for k, (tag, text, main, out) in enumerate(parsed):
+    for k, (tag, text, out) in enumerate(parsed):
         if out:
             continue
-        if tag:
-            score -= LEAST if main else costs.get(tag, LEAST)
-        else:
-            score += len(text.split()) * (1 if main or not has_main else -1)
+        score += -costs.get(tag, LEAST) if tag else len(text.split())
         if score <= 0:
             score, start = 0.0, k + 1
         elif score > best:
@@ -129,7 +135,7 @@ def main_text(page: str | None, costs: Mapping[str, float]) -> str:
     while start < end < len(parsed) and parsed[end][0] not in BLOCKS:
         end += 1
     blocks = [[]]
-    for tag, text, _, out in parsed[start:end]:
+    for tag, text, out in parsed[start:end]:
         if tag in BLOCKS:
             blocks.append([])
         elif not out:

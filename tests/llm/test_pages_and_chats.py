@@ -32,6 +32,22 @@ def test_page_text_without_an_article_element(spark):
     assert page_text.main_text("just words", costs) == "just words"
 
 
+def test_page_text_on_other_layouts(spark, small_dir):
+    """The story is found by the learned costs when no element marks it, and
+    when article elements hold only teasers."""
+    pages = table(spark, small_dir, "pages")
+    costs = page_text.learn_costs(pages)
+    # Made-up teaser cards.
+    cards = "".join(f'<article class="card"><h3><a href="/{k}">Story {k}</a></h3><p>A short teaser.</p></article>' for k in range(4))
+    for (page,) in pages.select("html").collect():
+        text = page_text.main_text(page, costs)
+        plain = page.replace("<article>", '<div class="story">').replace("</article>", "</div>")
+        layouts = [page.replace("<article>", "").replace("</article>", ""), plain]
+        if len(text.split()) > 20:
+            layouts += [plain.replace("<footer>", cards + "<footer>"), plain.replace('<div class="story">', cards + '<div class="story">')]
+        assert [page_text.main_text(p, costs) for p in layouts] == [text] * len(layouts)
+
+
 def test_rules_and_templates(spark):
     urls = ["http://Example.ORG/es/1?x", "https://www.example.org/en/12", "https://a.org/x", "http://a.org?x", "//none", None, "http://notexample.org/es/",
             "http://b.com/fr/1", "http://b.com/de/1", "http://b.com/de", "http://a.net/x/y#z", "x://y"]
