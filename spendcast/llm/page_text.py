@@ -10,8 +10,11 @@ alone, whether or not it has such an element.
 
 Elements beside the article (menus, forms, scripts, sidebars, adverts, notices,
 comments and the like) are left out wherever they stand and don't split the
-stretch. Character references are decoded, white space inside a block becomes
-one space, and blocks are joined by line breaks.
+stretch. Most are known by a class, id or role, which can mislead: a name such
+as `has-sidebar` may stand on the element around the whole article. So a name
+is ignored on a page where it would take away the article. Character
+references are decoded, white space inside a block becomes one space, and
+blocks are joined by line breaks.
 
 A null or empty page has an empty text. Pages are handled one by one.
 """
@@ -51,6 +54,9 @@ LEFT_OUT_NAMES = frozenset((
     "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget").split())
 #: Stands for an element of LEFT_OUT among the names that speak against a text.
 ALWAYS = "<>"
+#: A name is ignored if it covers so many times the words that no name covers;
+#: the second figure holds if it also covers a main heading, or stands on an article.
+COVERS, COVERS_HEADING = 9, 1 / 3
 #: The least and the most that a tag can cost; a word is worth 1.
 LEAST, MOST = 0.01, 5.0
 
@@ -65,35 +71,60 @@ def names_against(tag: str, attributes: str, parent: str) -> list[str]:
     return ["<form>"] * (tag == "form") + [n for n in names if not LEFT_OUT_NAMES.isdisjoint(re.split("[_-]+", n))]
 
 
-def parse(page: str) -> list[tuple[str, str, tuple[str, ...]]]:
-    """(tag, text, names against it) in page order; a text has an empty tag."""
+def parse(page: str) -> tuple[list[tuple[str, str, tuple[str, ...]]], set[str]]:
+    """(tag, text, names against it) in page order, where a text has an empty
+    tag, and the names to ignore."""
     parsed, open_tags, against = [], [], ()
+    links, words, heading = 0, Counter(), set()
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
                 parsed.append(("", m[0], against))
+                if not links:
+                    words[against] += len(m[0].split())
             continue
         if tag == "body" and not m[2]:  # also ends a head that isn't closed
-            open_tags, against = [], ()
+            open_tags, against, links = [], (), 0
         parsed.append((tag, "", against))
         if m[2]:
-            if any(tag == t for t, _ in open_tags):
+            if any(tag == t for t, _, _ in open_tags):
                 while open_tags:
-                    name, against = open_tags.pop()
+                    name, against, links = open_tags.pop()
                     if name == tag:
                         break
         elif tag not in VOID and not m[4].endswith("/"):
             new = names_against(tag, m[4], open_tags[-1][0] if open_tags else "")
-            open_tags.append((tag, against))
+            open_tags.append((tag, against, links))
             against = (*against, *(n for n in dict.fromkeys(new) if n not in against))
-    return parsed
+            links += tag == "a"
+            heading.update(against if tag in ("h1", "main") else new if tag == "article" else ())
+    return parsed, misleading(words, heading)
+
+
+def misleading(words: Mapping[tuple[str, ...], int], heading: set[str]) -> set[str]:
+    """Names that cover the article itself, from the number of words outside
+    links by the names against them. One with a heading or else the widest goes
+    first, so that names inside it are judged by what it sets free."""
+    ignored: set[str] = set()
+    while True:
+        free, covered = 0, Counter()
+        for against, n in words.items():
+            left = [a for a in against if a not in ignored]
+            if not left:
+                free += n
+            elif ALWAYS not in left:
+                covered.update(dict.fromkeys(left, n))
+        wide = [a for a, n in covered.items() if n > free * (COVERS_HEADING if a in heading else COVERS)]
+        if not wide:
+            return ignored
+        ignored.add(max(wide, key=lambda a: (a in heading, covered[a])))
 
 
 def tag_counts(page: str) -> Counter:
     """How often each tag occurs inside (`+tag`) and outside (`-tag`) the main
     content; nothing for a page that doesn't mark it by a single element."""
-    tags = [tag for tag, _, _ in parse(page) if tag]
+    tags = [tag for tag, _, _ in parse(page)[0] if tag]
     for label in ("article", "main"):
         ends = [k for k, tag in enumerate(tags) if tag == label]
         if len(ends) == 2:
@@ -119,7 +150,8 @@ def learn_costs(pages: DataFrame, column: str = "html", sample: int = SAMPLE_PAG
 
 def main_text(page: str | None, costs: Mapping[str, float]) -> str:
     """The text of the page's best-scoring stretch."""
-    parsed = [(tag, text, bool(against)) for tag, text, against in parse(page or "")]
+    parsed, ignored = parse(page or "")
+    parsed = [(tag, text, not ignored.issuperset(against)) for tag, text, against in parsed]
     best, best_span, score, start = 0.0, (0, 0), 0.0, 0
     for k, (tag, text, out) in enumerate(parsed):
         if out:

@@ -48,6 +48,20 @@ def test_page_text_on_other_layouts(spark, small_dir):
         assert [page_text.main_text(p, costs) for p in layouts] == [text] * len(layouts)
 
 
+def test_page_text_inside_misleading_names(spark, small_dir):
+    """A name or form around the whole story doesn't take it away, while
+    elements beside the story stay out, long comments too."""
+    pages = table(spark, small_dir, "pages")
+    costs = page_text.learn_costs(pages)
+    for (page,) in pages.select("html").collect():
+        text = page_text.main_text(page, costs)
+        for start, end in (('<div class="content has-sidebar">', "</div>"), ('<article class="post category-social">', "</article>"),
+                           ('<form id="all"><div class="content has-sidebar">', "</div></form>")):
+            # A made-up comment, about as long as the story.
+            comments = f'<div class="comments"><p>{"I disagree. " * (len(text.split()) // 2)}</p></div>'
+            assert page_text.main_text(page.replace("<article>", start).replace("</article>", end + comments), costs) == text
+
+
 def test_rules_and_templates(spark):
     urls = ["http://Example.ORG/es/1?x", "https://www.example.org/en/12", "https://a.org/x", "http://a.org?x", "//none", None, "http://notexample.org/es/",
             "http://b.com/fr/1", "http://b.com/de/1", "http://b.com/de", "http://a.net/x/y#z", "x://y"]
