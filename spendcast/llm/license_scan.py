@@ -1,7 +1,8 @@
 """Licences named or quoted in a document, found sentence by sentence.
 
-Each sentence is normalised (lower case, letters and digits only, one space
-between words) and looked up among known licence sentences. The identifiers
+The text is normalised (lower case, letters and digits only) and searched for
+known licence sentences. One may be wrapped over several lines, and must begin
+and end where a line or a sentence does. The identifiers
 of the known sentences, in text order, are then matched against an ordered
 list of licence rules; the first rule for a licence that fits names it.
 
@@ -58,17 +59,26 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
 ]
 
 
+#: In a normalised text, the end of a sentence or paragraph. A line break stays one.
+END = "\x01"
+#: Every known sentence has one of these.
+HINT = "licen|copyright|rights"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    Sentences end at a line break, or at a full stop, exclamation mark or
-    question mark before white space; `2.0` doesn't end one."""
+    Sentences end at a blank line, or at a full stop, exclamation mark,
+    question mark, colon or semicolon before white space; `2.0` doesn't end
+    one. A line without letters and digits counts as blank."""
     known = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in SENTENCES.items()))
-    longest = max(map(len, SENTENCES))
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?])\s+"),
-                     lambda s: (F.length(s) <= 2 * longest) & F.lower(s).rlike("licen|cc by|copyright|permission|rights"))
-    clean = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(clean, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+    longest_first = sorted(SENTENCES, key=len, reverse=True)
+    sentence = f"(?<=[\n{END}] ?)(?:{'|'.join(s.replace(' ', '[ \n]+') for s in longest_first)})(?= ?[\n{END}])"
+    ended = F.regexp_replace(F.lower(text), r"""[.!?:;]["')\]]*\s+|\n(?:[^\p{L}\p{N}\n]*\n)+""", END)
+    clean = F.concat(F.lit(END), F.regexp_replace(ended, rf"[^\p{{L}}\p{{N}}\n{END}]+", " "), F.lit(END))
+    found = F.when(F.lower(text).rlike(HINT), F.regexp_extract_all(clean, F.lit(sentence), F.lit(0)))
+    return F.transform(F.coalesce(found, F.array().cast("array<string>")),
+                       lambda s: F.try_element_at(known, F.regexp_replace(s, r"[ \n]+", " ")))
 
 
 def licenses(ids: Column) -> Column:
