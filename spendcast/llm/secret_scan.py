@@ -2,7 +2,8 @@
 
 All rules are compiled into one deterministic automaton, which reads each
 text once as UTF-8 bytes and tells which rules match anywhere. Only for
-those, few as they are, a regular expression then places the spans.
+those, few as they are, a regular expression then places the spans. The span
+of a private key covers the key itself, not only its first line.
 
 A null or empty text has no secret. Rows are scanned one by one, so repeated
 rows, ties and extra columns don't matter.
@@ -41,6 +42,16 @@ RULES = [
     ("private_key", [one_of("-----BEGIN "), one_of("", "RSA ", "EC ", "DSA ", "OPENSSH ", "ENCRYPTED "),
                      one_of("PRIVATE KEY-----")], 1),
 ]
+#: What belongs to a match besides its parts. A private key reaches to its END
+#: line, if no prose lies before that. Otherwise it takes in header fields and
+#: long runs of base64, between them white space, escaped line breaks or what
+#: quotes and comments put around lines, and shorter runs that fill a line.
+BETWEEN = r"""(?:[\s"'`,+>#*|;]|//|\\[nrt\\])"""
+TAILS = {"private_key": (
+    r"(?:(?:(?!-----|[ \n][a-z]+[ \n]+[a-z]+[ \n]+[a-z]+[ \n])[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BETWEEN}*+[A-Z][A-Za-z-]*: [^\n\\]*+)*+(?:{BETWEEN}*+[A-Za-z0-9+/]{{20,}}+=*+)*+"
+    r"""(?:["'`, +\t]*(?:\r?\n|\\n)["'`>#*; \t]*[A-Za-z0-9+/]++=*+(?=["'`,;+ \t]*(?:[\r\n\\]|\Z)))*+"""
+    rf"(?:{BETWEEN}*+-----END [A-Z ]*PRIVATE KEY-----)?+)")}
 KINDS = [kind for kind, _, _ in RULES]
 MASK = "[secret]"
 
@@ -48,7 +59,8 @@ MASK = "[secret]"
 @cache
 def scanner():
     """The automaton and the regular expressions, made once in each process."""
-    return compile_all([parts for _, parts, _ in RULES]), [re.compile(pattern(parts), re.ASCII) for _, parts, _ in RULES]
+    return (compile_all([parts for _, parts, _ in RULES]),
+            [re.compile(pattern(parts) + TAILS.get(kind, ""), re.ASCII) for kind, parts, _ in RULES])
 
 
 def find(text: str | None) -> list[tuple[int, int, int]]:
