@@ -3,11 +3,11 @@
 A rule is a host and the start of a path, such as `example.org/es/`. It holds
 for the host and its subdomains, and the longest rule that fits wins. The
 addresses that rules judge are also the labels for the rest. The paths of each
-host form a tree: segments with digits become wildcards, and so do all
-segments at a place with very many different ones. Branches whose labelled
-share doesn't differ from that of their siblings beyond chance are merged. A
-template is blocked if its share of allowed addresses, smoothed towards that
-of all labels, is below one half.
+host form a tree of full depth, in which segments with digits are wildcards.
+A branch stands alone if its labelled share differs from that of its place
+beyond chance; all others at that place become one wildcard. A template is
+blocked if its share of allowed addresses, smoothed towards that of all
+labels, is below one half.
 
 A null address, or one without `://`, has an empty host and path, which no
 rule fits. Repeated rows are judged alike and counted each time.
@@ -26,10 +26,6 @@ from spendcast.llm.tables import stored, table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Segments of a path that the tree tells apart; what follows doesn't count.
-DEPTH = 3
-#: A place in a path with more different segments is variable.
-MAX_BRANCHES = 50
 #: Standard errors by which a branch must differ from its siblings to stand alone.
 DIFFERENT = 2.6
 #: Labels of average purity added to each template.
@@ -53,35 +49,38 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in sorted(rules, key=lambda r: (-len(r), r))])
 
 
-def segments(path: Column) -> list[Column]:
-    """The first DEPTH segments; one with a digit is `*`, a missing one empty."""
-    parts = F.array_remove(F.split(path, "/"), "")
-    return [F.coalesce(F.when(F.get(parts, F.lit(k)).rlike("[0-9]"), "*").otherwise(F.get(parts, F.lit(k))), F.lit(""))
-            for k in range(DEPTH)]
+def shape(path: Column) -> Column:
+    """The path's segments, each with a slash after it; one with a digit is `*`."""
+    return F.regexp_replace(F.regexp_replace(F.concat(path, F.lit("/")), "^/+|(?<=/)/+", ""), "[^/]*[0-9][^/]*", "*")
+
+
+def branches(shape: Column) -> Column:
+    """(place, segment, depth) for each step down the tree. The last segment is
+    empty, so that a path's end is a branch beside those that go on."""
+    parts = F.split(shape, "/")
+    return F.transform(parts, lambda s, k: F.struct(
+        F.array_join(F.slice(parts, F.lit(1), k), "/").alias("place"), s.alias("segment"), k.alias("depth")))
 
 
 def judge_templates(shapes: DataFrame) -> DataFrame:
-    """shapes: host, s0, s1, ... with the numbers of allowed and blocked
-    addresses. The same rows with `template` and `blocked`."""
-    names = [f"s{k}" for k in range(DEPTH)]
-    merged = shapes.select("*", *[F.col(n).alias("t" + n) for n in names])
+    """shapes: host, shape and the numbers of allowed and blocked addresses.
+    host and shape with `template` and `blocked`."""
     good, all_ = F.sum("allowed"), F.sum("allowed") + F.sum("denied")
-    for k in reversed(range(DEPTH)):
-        above, here = ["host", *names[:k]], "t" + names[k]
-        branch = merged.groupBy(*above, here).agg(good.alias("good"), all_.alias("all"))
-        place = branch.groupBy(*above).agg(F.count("*").alias("branches"), F.sum("good").alias("place_good"),
-                                           F.sum("all").alias("place_all"))
-        share = F.try_divide("place_good", "place_all")
-        gap = F.abs(F.try_divide("good", "all") - share) * F.sqrt("all")
-        alone = (F.col("all") > 0) & (F.col("branches") <= MAX_BRANCHES) & (gap > DIFFERENT * F.sqrt(share * (1 - share)))
-        kept = branch.join(place, above).select(*above, here, F.coalesce(alone, F.lit(False)).alias("alone"))
-        merged = merged.join(kept, [*above, here]).withColumn(here, F.when(F.col("alone"), F.col(here)).otherwise("*")).drop("alone")
-    template = ["host", *["t" + n for n in names]]
+    steps = shapes.select("*", F.explode(branches(F.col("shape"))).alias("b")).select("host", "shape", "allowed", "denied", "b.*")
+    branch = steps.groupBy("host", "place", "segment").agg(good.alias("good"), all_.alias("all")).filter("all > 0")
+    place = branch.groupBy("host", "place").agg(F.sum("good").alias("place_good"), F.sum("all").alias("place_all"))
+    share = F.col("place_good") / F.col("place_all")
+    gap = F.abs(F.col("good") / F.col("all") - share) * F.sqrt("all")
+    alone = (branch.join(place, ["host", "place"]).filter(gap > DIFFERENT * F.sqrt(share * (1 - share)))
+             .select("host", "place", "segment", F.lit(True).alias("alone")))
+    named = steps.join(alone, ["host", "place", "segment"], "left").withColumn("name", F.when(F.col("alone"), F.col("segment")).otherwise("*"))
+    path = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("depth", "name"))), lambda s: s["name"]), "/")
+    merged = (named.groupBy("host", "shape").agg(path.alias("path"), F.first("allowed").alias("allowed"), F.first("denied").alias("denied"))
+              .withColumn("template", F.concat_ws("/", "host", F.regexp_replace("path", r"(?<![^/])\*(/\*)+$", "*"))))
     labels = shapes.agg(F.coalesce(F.try_divide(good, all_), F.lit(1.0)).alias("share")).first()["share"]
     purity = (good + SMOOTHING * labels) / (all_ + SMOOTHING)
-    verdicts = merged.groupBy(*template).agg((purity < 0.5).alias("blocked"))
-    return merged.join(verdicts, template).select(
-        "host", *names, F.concat_ws("/", *template).alias("template"), "blocked")
+    verdicts = merged.groupBy("template").agg((purity < 0.5).alias("blocked"))
+    return merged.join(verdicts, "template").select("host", "shape", "template", "blocked")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") -> DataFrame:
@@ -92,15 +91,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url"
     split = (pages.withColumns({"host": host, "path": path})
              .withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
              .withColumn("ruled", verdict)
-             .withColumns({f"s{k}": s for k, s in enumerate(segments(F.col("path")))}))
-    place = ["host", *[f"s{k}" for k in range(DEPTH)]]
+             .withColumn("shape", shape(F.col("path"))))
+    place = ["host", "shape"]
     shapes = stored(split.groupBy(*place).agg(F.count_if(F.col("ruled") == "allow").alias("allowed"),
                                               F.count_if(F.col("ruled") == "block").alias("denied")), "url_shapes")
     judged = split.join(judge_templates(shapes), place)
     return judged.withColumns({
         "verdict": F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")),
         "template": F.when(F.col("rule").isNull(), F.col("template")),
-    }).drop("ruled", "blocked", *place[1:])
+    }).drop("ruled", "blocked", "shape")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

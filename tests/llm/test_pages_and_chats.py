@@ -82,6 +82,24 @@ def test_templates_follow_their_labels(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "url string")).count() == 0
 
 
+def test_templates_of_a_host_with_many_sections(spark):
+    """However many sections a host has, labels of one don't judge the others."""
+    for sections in (10, 200):
+        rows = [(f"http://h.com/fr/{k}",) for k in range(100)] + [(f"http://h.com/de/{k}",) for k in range(400)]
+        rows += [(f"http://h.com/{chr(97 + k % 26)}{chr(97 + k // 26)}x/page",) for k in range(sections)]
+        # Allowed addresses elsewhere.
+        rows += [(f"http://other.org/{k}",) for k in range(1000)]
+        judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string")).filter("rule is null").collect()
+        assert len(judged) == sections and {r.verdict for r in judged} == {"allow"}
+
+
+def test_templates_tell_deep_segments_apart(spark):
+    rules = {"h.net/a/b/c/d/bad/x": "block", "h.net/a/b/c/d/good/x": "allow"}
+    rows = [(f"http://h.net/a/b/c/d/{a}/{b}{k}",) for a in ("bad", "good") for b in ("x", "y") for k in range(60)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string"), rules).collect()
+    assert {(r.path.split("/")[5], r.verdict) for r in judged} == {("bad", "block"), ("good", "allow")}
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
