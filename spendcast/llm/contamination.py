@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.expressions import plain_words, shingles
+from spendcast.llm.expressions import number, plain_words, shingles
 from spendcast.llm.tables import stored, table
 
 SHINGLE_WORDS = 5
@@ -57,7 +57,9 @@ def find_contained(docs: DataFrame, items: DataFrame, percent: int = CONTAINMENT
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of docs that contain no item."""
-    return docs.join(find_contained(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    numbered = docs.select(number(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    found = find_contained(numbered, items).select(F.col("doc_id").alias("number")).distinct()
+    return docs.join(found, number(docs["doc_id"], docs["text"]) == found["number"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,27 @@
-"""Column expressions on words, shared by the operators that run without Python."""
+"""Column expressions on words and ids, shared by the operators that run without Python."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
+#: Holds every doc_id and, above them, the numbers of texts without one.
+NUMBER = "decimal(20,0)"
+
+
+def number(doc_id: Column, text: Column) -> Column:
+    """The doc_id or, if it is null, a number from 2^63 on that the text gives."""
+    unnamed = F.xxhash64(text).cast(NUMBER) + F.lit(Decimal(2**64))
+    return F.coalesce(doc_id.cast("long").cast(NUMBER), unnamed.cast(NUMBER))
+
+
+def id_of(number: Column) -> Column:
+    """The doc_id with this number, or null."""
+    return F.when(number < F.lit(Decimal(2**63)), number.cast("long"))
 
 
 def words(text: Column) -> Column:

@@ -22,7 +22,9 @@ is, and no candidate is dropped without proof.
 
 A text of fewer words than a shingle is one shingle. Null and empty texts
 have none and are linked with nothing. Rows with the same doc_id count as one
-document, linked with all that any of their texts is linked with.
+document, linked with all that any of their texts is linked with. Rows without
+a doc_id count as one document if they have the same text, and come after all
+documents with one.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import components
+from spendcast.llm.expressions import NUMBER, id_of, number, words
 from spendcast.llm.shingle_sets import ODD, min_hashes, mix, shingle_sets
 from spendcast.llm.tables import stored, table
 
@@ -67,8 +70,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                      pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "d1", "d2", "parts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, d1 long, d2 long, parts array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, f"doc_id {NUMBER}, n_shingles long, d1 long, d2 long, parts array<long>")
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -90,8 +93,8 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
                     [part.column(0), pa.array([s.view(np.int64) for s in sets], longs), pa.array(map(bitmap, sets), longs)],
                     names=["node", "grams", "bitmap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        gather, "node long, grams array<long>, bitmap array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        gather, f"node {NUMBER}, grams array<long>, bitmap array<long>")
 
 
 def bucket_rows(nodes: DataFrame) -> DataFrame:
@@ -138,9 +141,10 @@ def open_pairs(rows: DataFrame, labels: DataFrame, sets: DataFrame, percent: int
     return a.join(b, fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of docs (doc_id, text): doc_id, n_shingles, and
-    component_id, the smallest doc_id that it is linked with, itself included."""
+def numbered_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per row of docs (doc_id, text): its number, n_shingles, and
+    component, the smallest number that it is linked with, itself included."""
+    docs = docs.select(number(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
     signed = stored(signatures(docs, size), "near_duplicates")
     same_set = ["n_shingles", "d1", "d2"]
     classes = signed.filter("n_shingles > 0").groupBy(*same_set).agg(F.min(F.struct("doc_id", "parts")).alias("first"))
@@ -159,17 +163,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = components(links.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(rest))
 
     found = signed.join(nodes.select(*same_set, "node"), same_set, "left").join(links, "node", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    return found.select(F.col("doc_id").alias("number"), "n_shingles", F.coalesce("component", "node", "doc_id").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of docs (doc_id, text): doc_id, n_shingles, and
+    component_id, the smallest doc_id that it is linked with, itself included;
+    null if none of them has one."""
+    return numbered_groups(docs, size, percent).select(
+        id_of(F.col("number")).alias("doc_id"), "n_shingles", id_of(F.col("component")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of docs with the smallest doc_id of their component."""
-    first = near_duplicates(docs, size, percent).filter(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The rows of docs with the smallest doc_id of their component. Where no
+    row has a doc_id, one row stays."""
+    unnamed = F.col("doc_id").isNull() & (F.size(words(F.col("text"))) > 0)
+    docs = docs.filter(~unnamed).unionAll(docs.filter(unnamed).dropDuplicates(["text"]))
+    first = numbered_groups(docs, size, percent).filter("number = component").select("number").distinct()
+    return docs.join(first, number(docs["doc_id"], docs["text"]) == first["number"], "left_semi")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document with its group of near duplicates, on shingles of
     four words; kept marks the one document of each group that stays."""
-    groups = near_duplicates(table(spark, folder, "documents"), size=4)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return numbered_groups(table(spark, folder, "documents"), 4, 80).select(
+        id_of(F.col("number")).alias("doc_id"), "n_shingles", id_of(F.col("component")).alias("component_id"),
+        (F.col("number") == F.col("component")).alias("kept"))

@@ -71,6 +71,20 @@ def test_empty_table_and_repeated_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    """They are linked like others, give way to rows with an id, and stay if
+    they have no copy."""
+    base = [f"w{k}" for k in range(60)]
+    text, near, other = " ".join(base), " ".join([*base[:-1], "x"]), " ".join(f"v{k}" for k in range(60))
+    rows = [(None, text, 1), (7, text, 2), (2**63 - 1, text.upper(), 3), (9, near, 4), (None, near, 5),
+            (None, other, 6), (None, other, 6), (None, other + " z", 6), (None, "clean and alone", 7), (None, None, 8), (None, "", 9), (5, "with an id", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    got = sorted(((r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs, 4).collect()), key=str)
+    assert got == sorted([(None, 7), (7, 7), (2**63 - 1, 7), (9, 7), (None, 7), *[(None, None)] * 6, (5, 5)], key=str)
+    kept = near_duplicates.drop_near_duplicates(docs, 4)
+    assert kept.columns == docs.columns and sorted(r.number for r in kept.collect()) == [2, 6, 7, 8, 9, 10]
+
+
 def test_components_of_a_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     other = spark.createDataFrame([(101, 100), (100, 102)], "a long, b long")
