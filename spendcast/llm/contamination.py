@@ -2,11 +2,11 @@
 
 Test items are short and documents long, so similarity says little; what
 counts is containment, the share of an item's shingles (runs of five words)
-that a document holds. The search keeps, for every item, a MinHash sketch: its
-smallest shingle hashes. How many depends on the item's size, and items are
-partitioned by it: for n shingles of which a share t must be present, at most
-n - ceil(t * n) can be missing, so one more than that many always includes a
-shingle that the document has. Documents with a sketched shingle are the
+that a document holds. The search is an exact prefix filter: it looks for each
+item's smallest shingle hashes among all shingles of the documents. How many
+depends on the item's size: for n shingles of which a share t must be present,
+at most n - ceil(t * n) can be missing, so one more than that many always
+includes a shingle that the document has. Documents with such a shingle are the
 candidates; exact containment over all shingles confirms them.
 
 Case and punctuation are ignored. An item or document of fewer than five
