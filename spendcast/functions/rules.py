@@ -87,7 +87,6 @@ ROLE_RULES = (
     ("conversions", "numeric", 2, "contains", "conversion", "fewest_distinct", None),
     ("daily_budget", "numeric", 1, "contains", "budget", "leftmost", 20),
 )
-DEFAULT_ID_LIMIT = 200
 
 # A string column is a date column when this share of its values are days.
 DATE_SHARE_MIN = 0.95

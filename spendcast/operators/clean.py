@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from spendcast.functions import columns as C
 from spendcast.functions import rules
-from spendcast.operators.quantiles import exact_median
+from spendcast.operators.quantiles import exact_medians
 from spendcast.sources.exports import Exports, _union_all
 
 MEASURES = list(rules.MEASURE_ROLES)
@@ -133,23 +133,16 @@ def micros_decisions(staged: DataFrame, threshold: float = rules.MICROS_MEDIAN_T
 
 def rescale_micros(staged: DataFrame, roles: dict[str, dict[str, str | None]],
                    threshold: float = rules.MICROS_MEDIAN_THRESHOLD) -> DataFrame:
-    """The micros decision with the exact median of positive spend.
-
-    The median comes from a distributed order statistic, so no task holds
-    a whole source's spend values.
-    """
-    spark = staged.sparkSession
-    decisions = micros_decisions(staged, threshold)
-    medians = []
-    counts = {r["source"]: r["n_positive"] for r in decisions.select("source", "n_positive").collect()}
-    spend = spend_for_decision(staged)
-    for source, n in counts.items():
-        positive = spend.filter((F.col("source") == source) & (F.col("spend") > 0))
-        medians.append((source, roles.get(source, {}).get("spend"), exact_median(positive, "spend", n)))
-    med = spark.createDataFrame(medians, "source string, spend_column string, median_positive double")
-    return (decisions.join(med, "source")
-            .select("source", "spend_column", F.col("n_positive").cast("long"), "median_positive",
-                    "micros", "divisor"))
+    """The micros decision with the exact median of positive spend, for each
+    source in `roles`."""
+    medians = exact_medians(spend_for_decision(staged).filter("spend > 0"), ["source"], "spend")
+    columns = staged.sparkSession.createDataFrame([(s, r.get("spend")) for s, r in roles.items()],
+                                                  "source string, spend_column string")
+    micros = F.coalesce(F.col("median") > threshold, F.lit(False))
+    return columns.join(medians, "source", "left").select(
+        "source", "spend_column", F.coalesce("n", F.lit(0)).cast("long").alias("n_positive"),
+        F.col("median").alias("median_positive"), micros.alias("micros"),
+        F.when(micros, rules.MICROS_DIVISOR).otherwise(1.0).alias("divisor"))
 
 
 def cleaned_rows(staged: DataFrame, divisors: DataFrame | None) -> DataFrame:
@@ -256,6 +249,13 @@ def partial_facts(cleaned_unscaled: DataFrame, extra_keys: list[str] | None = No
                  F.count(F.lit(1)).alias("n_rows")))
 
 
+def combined_partials(partials: DataFrame) -> DataFrame:
+    """Partial facts of several row sets as those of all their rows."""
+    sums = [F.sum(c).alias(c) for c in ("spend_units", *MEASURES[1:])]
+    return partials.groupBy("source", "date", "channel", "campaign_id").agg(
+        *sums, F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+
+
 def spend_stats(staged: DataFrame, extra_keys: list[str] | None = None,
                 threshold: float = rules.MICROS_MEDIAN_THRESHOLD) -> DataFrame:
     """Mergeable statistics behind the micros decision, per source."""
@@ -273,13 +273,17 @@ def spend_for_decision_with(staged: DataFrame, extra_keys: list[str] | None) ->
                          F.when(C.is_missing_number(s), F.lit(0.0)).otherwise(s).alias("spend"))
 
 
+def combined_stats(stats: DataFrame) -> DataFrame:
+    """The spend statistics of all row sets together."""
+    return stats.groupBy("source").agg(F.sum("n_positive").alias("n_positive"), F.sum("n_above").alias("n_above"),
+                                       F.max("max_at_or_below").alias("max_at_or_below"), F.min("min_above").alias("min_above"))
+
+
 def decisions_from_stats(stats: DataFrame, threshold: float = rules.MICROS_MEDIAN_THRESHOLD) -> DataFrame:
     """Combine spend statistics of any number of row sets into the per-source
     micros decision (the same decision as over all their rows at once)."""
     t = F.lit(threshold)
-    g = stats.groupBy("source").agg(F.sum("n_positive").alias("n_positive"), F.sum("n_above").alias("n_above"),
-                                    F.max("max_at_or_below").alias("max_at_or_below"),
-                                    F.min("min_above").alias("min_above"))
+    g = combined_stats(stats)
     micros = (F.when(F.col("n_positive") == 0, F.lit(False))
               .when(F.col("n_above") * 2 > F.col("n_positive"), F.lit(True))
               .when(F.col("n_above") * 2 == F.col("n_positive"),

@@ -86,14 +86,22 @@ def series_display_key() -> F.Column:
                                    F.coalesce("campaign_id", F.lit("")))))
 
 
+#: How much a forecast may vary, by confidence label.
+VOLATILITY = {"high": "low", "moderate": "meaningful", "low": "substantial"}
+
+
 def summary_text() -> F.Column:
-    kind = F.initcap(F.replace("level", F.lit("_"), F.lit(" ")))
+    """Three sentences: history and forecast, confidence, and ROAS."""
+    kind = F.replace("level", F.lit("_"), F.lit(" "))
+    volatility = F.lit(None).cast("string")
+    for label, word in VOLATILITY.items():
+        volatility = F.when(F.col("confidence_label") == label, word).otherwise(volatility)
     return F.concat(
-        series_display_key(), F.lit(" ("), kind, F.lit("). Next "), F.col("forecast_period_days").cast("string"),
-        F.lit(" days: "), _money("revenue_p50"), F.lit(" revenue at the median; four times out of five between "),
-        _money("revenue_p10"), F.lit(" and "), _money("revenue_p90"), F.lit(". Trend: "), F.col("trend_label"),
-        F.lit(", from "), F.col("n_obs").cast("string"), F.lit(" observed days. Confidence: "), F.col("confidence_label"),
-        F.lit(". ROAS: "), F.col("trajectory"), F.lit("."))
+        F.lit("The "), kind, F.lit(" series "), series_display_key(), F.lit(" has a "), F.col("trend_label"),
+        F.lit(" revenue trend over "), F.col("n_obs").cast("string"), F.lit(" days of history, and the next "),
+        F.col("forecast_period_days").cast("string"), F.lit(" days should bring "), _money("revenue_p10"), F.lit(" to "),
+        _money("revenue_p90"), F.lit(", around "), _money("revenue_p50"), F.lit(". Confidence is "), F.col("confidence_label"),
+        F.lit(", with "), volatility, F.lit(" volatility. ROAS outlook: "), F.col("trajectory"), F.lit("."))
 
 
 def labelled(forecasts: DataFrame) -> DataFrame:

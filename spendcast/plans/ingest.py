@@ -26,8 +26,10 @@ from spendcast.operators import clean as CL
 from spendcast.operators import history as H
 from spendcast.operators import reconcile as R
 from spendcast.session import output_dir
+from spendcast.sinks import store as S
 from spendcast.sources import exports as X
 from spendcast.sources.csv_exports import read_csv_exports
+from spendcast.sources import file_profiles as FP
 from spendcast.sources import profile as P
 
 
@@ -141,9 +143,26 @@ def profile_columns(spark: SparkSession, export_dir: str) -> DataFrame:
                     "date_share", "date_like"))
 
 
-def detect_roles(spark: SparkSession, export_dir: str,
-                 id_limit: int | None = rules.DEFAULT_ID_LIMIT) -> DataFrame:
-    return ingest_run(spark, export_dir, id_limit).roles_df
+def detect_roles(spark: SparkSession, export_dir: str, id_limit: int | None = None,
+                 chosen: Mapping[str, Mapping[str, str | None]] | None = None) -> DataFrame:
+    """The column of each role in each export. `id_limit` is what the distinct
+    values of a campaign-id column must stay below, `chosen` names columns by
+    source and role where detection would pick others."""
+    run = IngestRun(X.read_exports(spark, export_dir), id_limit, chosen)
+    return spark.createDataFrame([(s, r, column) for s, found in run.roles.items() for r, column in found.items()],
+                                 "source string, role string, column_name string")
+
+
+def landed_file_profiles(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One row per column of each export file, so that odd files stand out.
+    Profiles are kept, and a later run reads only files that are new or were
+    delivered again. The roles that they imply are written beside them."""
+    exports = X.read_exports(spark, export_dir)
+    state_dir = state_dir or output_dir(spark, export_dir, "file_profiles")
+    profiles = FP.update_profiles(exports, f"{state_dir}/profiles")
+    S.write_version(FP.roles_from_profiles(exports, profiles), f"{state_dir}/roles")
+    return profiles.select("source", "src_file", "column_name", "kind", "n_rows", "n_null", "n_distinct", "n_days",
+                           "n_negative", "median_positive")
 
 
 def check_sources(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -38,6 +38,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number, bytes) of the data files in a folder."""
+    fs, p = _fs(spark, path)
+    sizes = [st.getLen() for st in fs.listStatus(p) if st.isFile() and st.getPath().getName()[0] not in "_."]
+    return len(sizes), sum(sizes)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def new_version(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -54,6 +67,23 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str | None:
     return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest() if seen else None
 
 
+def write_version(df: DataFrame, place: str) -> DataFrame:
+    """Write df beside the earlier versions under place, and read it back. It
+    is the current one as soon as it is complete; until then, and if the write
+    stops, that is the one before."""
+    version = new_version(place)
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def read_version(spark: SparkSession, place: str, schema: str) -> DataFrame:
+    """The newest complete version under place; no rows if there is none."""
+    for name in reversed(list_children(spark, place)):
+        if name.startswith("v") and path_exists(spark, f"{place.rstrip('/')}/{name}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{place.rstrip('/')}/{name}")
+    return spark.createDataFrame([], schema)
+
+
 def stored_fingerprint(spark: SparkSession, version_dir: str) -> str | None:
     """The fingerprint of the exports that a committed version was trained on."""
     row = spark.read.schema("version string, exports string").json(f"{version_dir}/{COMMIT_MARKER}").first()

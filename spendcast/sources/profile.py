@@ -82,7 +82,7 @@ def role_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(rules.ROLE_RULES), _RULE_SCHEMA)
 
 
-def detect_roles(profile: DataFrame, id_limit: int | None = rules.DEFAULT_ID_LIMIT) -> DataFrame:
+def detect_roles(profile: DataFrame, id_limit: int | None = None) -> DataFrame:
     """One row per (source, role): the column chosen for that role, or null.
 
     The profile (one row per column) is matched against the rule table; per
@@ -201,7 +201,7 @@ def _distinct_value(f: T.StructField):
     return c
 
 
-def role_profile(exports: Exports, id_limit: int | None = rules.DEFAULT_ID_LIMIT,
+def role_profile(exports: Exports, id_limit: int | None = None,
                  date_share_min: float = rules.DATE_SHARE_MIN,
                  date_distinct_min: int = rules.DATE_DISTINCT_MIN) -> DataFrame:
     """The part of the column profile that role detection reads, computed

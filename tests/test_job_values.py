@@ -134,6 +134,11 @@ def test_summaries_tell_the_forecast(forecasts):
     for r in got.itertuples():
         for part in (r.channel, f"${r.revenue_p50:,.0f}", r.trend_label, r.confidence_label, r.trajectory):
             assert part in r.summary
+        volatility = {"high": "low", "moderate": "meaningful", "low": "substantial"}[r.confidence_label]
+        assert f"{volatility} volatility" in r.summary and f"{r.n_obs} days of history" in r.summary
+        # Three sentences, whatever the names and the ROAS text hold.
+        plain = r.summary.replace(r.trajectory, "").replace(r.campaign_name or "\0", "")
+        assert len(re.findall(r"\.(?= |$)", plain)) == 3
     ch = df[df.level == "channel"].sort_values("revenue_p50", ascending=False)
     whole = E.portfolio_summary(month, FC.blended_forecast(month)).first()
     assert (whole.top_channel, whole.second_channel) == tuple(ch.channel[:2])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import clean as CL
 from spendcast.operators import explain as E
-from spendcast.operators.quantiles import exact_median, order_statistics
+from spendcast.operators.quantiles import exact_medians
 from spendcast.plans.ingest import IngestRun
 from spendcast.sources import profile as P
 from spendcast.sources.exports import exports_from_frames
@@ -113,14 +113,15 @@ def test_micros_boundaries(spark, values, micros):
     assert d.divisor == (1_000_000.0 if micros else 1.0)
 
 
-def test_order_statistics_match_numpy(spark):
+def test_medians_match_numpy(spark):
+    """Skewed groups, ties around the middle, and a coarse sketch that leaves much inside its bracket."""
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.lognormal(3, 2, 3000), np.full(500, 42.0), rng.integers(1, 5, 300).astype(float)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    ranks = [1, 17, len(vals) // 2, len(vals)]
-    expected = np.sort(vals)[[r - 1 for r in ranks]]
-    assert order_statistics(df, "v", ranks, buckets=16) == pytest.approx(list(expected))
-    assert exact_median(df, "v", len(vals)) == pytest.approx(float(np.median(vals)))
+    groups = {"a": np.concatenate([rng.lognormal(3, 2, 3000), np.full(500, 42.0)]), "b": np.arange(1000.0), "c": np.array([5.0]),
+              None: np.array([1.0, 4.0]), "d": np.concatenate([np.zeros(50), np.ones(50)])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("a", None), ("e", None)], "g string, v double")
+    for accuracy in (10_000, 20):
+        got = {r.g: (r.n, r.median) for r in exact_medians(df, ["g"], "v", accuracy).collect()}
+        assert got == {g: (len(v), float(np.median(v))) for g, v in groups.items()}
 
 
 def test_label_boundaries(spark):
