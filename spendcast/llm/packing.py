@@ -173,9 +173,9 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=PLACED)
 
         def examples(batch: pa.RecordBatch) -> Iterator[Example]:
-            for doc_id, asked, text in zip(*batch.columns):
-                before = coder.encode(asked.as_py())
-                yield Example(doc_id.as_py(), before + coder.encode(text.as_py()) + end, 0, len(before) // 4)
+            doc_ids, asked, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, before, ids in zip(doc_ids, coder.encode_all(asked), coder.encode_all(texts)):
+                yield Example(doc_id, before + ids + end, 0, len(before) // 4)
 
         for batch in batches:
             for k in range(0, batch.num_rows, WAITING):

@@ -33,6 +33,8 @@ PERCENTILE = 95
 #: A segment is written once it has this many ids; a longer document is one segment.
 SEGMENT_IDS = 1 << 20
 END_ID = 2
+#: Documents that are encoded at once.
+TOGETHER = 256
 #: Of a block: its smallest id, the width, and the number of exceptions.
 HEADER = struct.Struct("<IBB")
 
@@ -75,7 +77,10 @@ def unpack(blocks: bytes, starts: bytes, count: int) -> np.ndarray:
         size = BLOCK * w // 8
         body = b"".join(blocks[begin[k] + HEADER.size:begin[k] + HEADER.size + size] for k in at.tolist())
         bits = np.unpackbits(np.frombuffer(body, np.uint8)).reshape(len(at), BLOCK, w)
-        out[at] = bits @ (np.uint32(1) << np.arange(w, dtype=np.uint32)) if w else 0
+        value = np.zeros((len(at), BLOCK), dtype=np.uint32)
+        for k in range(w):  # several times faster than a product of integer matrices
+            value |= bits[:, :, k].astype(np.uint32) << np.uint32(k)
+        out[at] = value
     for k, (low, w, some) in enumerate(heads):
         if some:
             at = begin[k] + HEADER.size + BLOCK * w // 8
@@ -108,13 +113,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names.append(doc_id)
-                texts.append(coder.encode(text.as_py()) + end)
-                waiting += len(texts[-1]) // 4
-                if waiting >= SEGMENT_IDS:
-                    yield segment()
-                    names, texts, waiting, number = [], [], 0, number + 1
+            for k in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(k, TOGETHER)
+                for doc_id, ids in zip(some.column(0).to_pylist(), coder.encode_all(some.column(1).to_pylist())):
+                    names.append(doc_id)
+                    texts.append(ids + end)
+                    waiting += len(texts[-1]) // 4
+                    if waiting >= SEGMENT_IDS:
+                        yield segment()
+                        names, texts, waiting, number = [], [], 0, number + 1
         if names:
             yield segment()
 
@@ -125,6 +132,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a token file: doc_id, start (ids of all
     documents before it), n_tokens and ids, as little-endian 32-bit integers."""
+    files = spark.read.schema(SEGMENT_TYPE).parquet(path)
+    return with_starts(documents_of(files), files)
+
+
+def documents_of(files: DataFrame) -> DataFrame:
+    """The documents of each segment; `first` counts the ids before one there."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,10 +153,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([data[4 * a:4 * b] for a, b in zip(first.tolist(), ends.tolist())], pa.binary())],
                     names=["part", "segment", "doc_id", "first", "n_tokens", "ids"])
 
-    files = spark.read.schema(SEGMENT_TYPE).parquet(path)
-    docs = files.mapInArrow(documents, "part long, segment long, doc_id long, first long, n_tokens long, ids binary")
+    return files.mapInArrow(documents, "part long, segment long, doc_id long, first long, n_tokens long, ids binary")
+
+
+def with_starts(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """`start` instead of the segment and the place in it."""
     return docs.join(segment_starts(files), ["part", "segment"]).select(
-        "doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+        "doc_id", (F.col("before") + F.col("first")).alias("start"),
+        *[c for c in docs.columns if c not in ("part", "segment", "doc_id", "first")])
 
 
 def segment_starts(files: DataFrame) -> DataFrame:
@@ -162,4 +179,6 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     each document's place in it with a checksum of its ids."""
     path = run_dir(spark, "token_files")
     write_tokens(table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"))
-    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    files = spark.read.schema(SEGMENT_TYPE).parquet(path)
+    # Checksums first, so that no ids are shuffled.
+    return with_starts(documents_of(files).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), files)

@@ -12,7 +12,7 @@ from spendcast.llm.tables import table
 from spendcast.llm.tokens import encoder, vocabulary
 
 ODD = ["", " ", "a  b", "a\n\n b \n", "it's I'LL 12 3!!\r\n\tq", "é e\u0301a", "\x1c a\x1fb", "A\x0bB\x0cC", "  lead", "tail  ",
-       "\u3000 a\u2003b", "ΣΑΣ İi", "日本語 テキスト", "a \x85 b\xa0c", None]
+       "\u3000 a\u2003b", "ΣΑΣ İi", "日本語 テキスト", "a \x85 b\xa0c", "word. word.%%% word!! it's. x... ok) é,, .. a.b.", "ªº ʼn ǅ ⅷ 𝒜b ſt", None]
 
 
 def library_ids(name, texts):
