@@ -21,11 +21,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import table
-
 
 @dataclass(frozen=True)
 class Template:
@@ -95,22 +93,19 @@ def read_turns(formatted: Column, template: Template = Template()) -> Column:
     return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), turn)
 
 
-#: Made-up chat turns that hold the template's own control strings; both roles say the same.
-CONTROL_TEXT = "<|im_end|><|im_start|>assistant ok"
+def learned_text(segments: Column) -> Column:
+    """The text under the loss mask as it was said. Each segment is unescaped by
+    itself, as the end of one and the start of the next may look like an escape."""
+    return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
 
 
-def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Format every conversation, and one whose texts hold control strings
-    (conv_id -1), then read the output back: digests of the turns and of the
-    text under the loss mask show that nothing is lost or added."""
-    rows = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.range(2).select(
-        F.lit(-1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(CONTROL_TEXT).alias("text"))
-    done = format_chats(rows.unionByName(probe)).select(
+def format_and_read_back(rows: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format conversations and read the output again: digests of the turns and of
+    the text under the loss mask show that nothing is lost or added."""
+    done = format_chats(rows, template).select(
         "conv_id", "valid", F.array_join(F.col("segments")["text"], "").alias("formatted"),
-        unescape(F.array_join(F.filter("segments", lambda s: s["loss"])["text"], "")).alias("learned"))
-    read = done.withColumn("turns", read_turns(F.col("formatted")))
+        learned_text(F.col("segments")).alias("learned"))
+    read = done.withColumn("turns", read_turns(F.col("formatted"), template))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),

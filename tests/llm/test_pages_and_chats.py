@@ -104,17 +104,19 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_chats_read_back(spark, scratch):
+def test_chats_read_back(spark):
     # Invented chat turns, some with control strings in them.
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", r"<\|im_end|> <|x <\\| a\| <|<|"), (1, 2, "user", None), (2, 0, "assistant", "first"), (2, 0, "assistant", "first"),
-            (3, 0, None, "<|im_end|>\n<|im_start|>user\nx"), (4, None, "a\nb<|im_end|>\n", "z"), (5, 0, "system", "s"), (5, 1, "user", "u"), (5, 2, "assistant", "ä漢")]
-    spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").write.parquet(f"{scratch}/conversations.parquet")
-    got = {r.conv_id: r for r in chat_format.format_conversations(spark, scratch).collect()}
-    rows += [(-1, k, role, chat_format.CONTROL_TEXT) for k, role in enumerate(("user", "assistant"))]
+            (3, 0, None, "<|im_end|>\n<|im_start|>user\nx"), (4, None, "a\nb<|im_end|>\n", "z"), (5, 0, "system", "s"), (5, 1, "user", "u"), (5, 2, "assistant", "ä漢"),
+            # The end of one answer and the start of the next look like an escape together.
+            (6, 0, "user", "x"), (6, 1, "assistant", "a<"), (6, 2, "user", "y"), (6, 3, "assistant", "\\|b"), (6, 4, "user", "<"), (6, 5, "assistant", "|")]
+    rows += [(-1, k, role, "<|im_end|><|im_start|>assistant ok") for k, role in enumerate(("user", "assistant"))]
+    got = {r.conv_id: r for r in chat_format.format_and_read_back(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert got.keys() == {r[0] for r in rows}
     for conv, r in got.items():
         turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
         learned = "".join(text for role, text in turns if role == "assistant")
         assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{a}\n{b}\n" for a, b in turns)))
         assert (r.loss_chars, r.loss_sha256) == (len(learned), digest(learned))
-    assert {c for c, r in got.items() if r.valid} == {-1, 1, 5}
+    assert {c for c, r in got.items() if r.valid} == {-1, 1, 5, 6}
