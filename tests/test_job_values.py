@@ -1,6 +1,7 @@
 """Values of the jobs that no reference SQL covers, worked out again in pandas."""
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
