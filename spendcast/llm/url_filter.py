@@ -85,10 +85,11 @@ def judge_templates(shapes: DataFrame) -> DataFrame:
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") -> DataFrame:
     """pages with host, path, rule, verdict (allow or block) and, where no
-    rule fits, the template that decided."""
+    rule fits, the template that decided. Columns of pages with these names are
+    replaced, all others stay."""
     host, path = host_and_path(F.col(url))
     verdict = reduce(lambda c, r: c.when(F.col("rule") == r[0], r[1]), rules.items(), F.when(F.lit(False), ""))
-    split = (pages.withColumns({"host": host, "path": path})
+    split = (pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
              .withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
              .withColumn("ruled", verdict)
              .withColumn("shape", shape(F.col("path"))))
@@ -96,10 +97,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url"
     shapes = stored(split.groupBy(*place).agg(F.count_if(F.col("ruled") == "allow").alias("allowed"),
                                               F.count_if(F.col("ruled") == "block").alias("denied")), "url_shapes")
     judged = split.join(judge_templates(shapes), place)
-    return judged.withColumns({
-        "verdict": F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")),
-        "template": F.when(F.col("rule").isNull(), F.col("template")),
-    }).drop("ruled", "blocked", "shape")
+    found = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule"),
+             "verdict": F.coalesce("ruled", F.when(F.col("blocked"), "block").otherwise("allow")),
+             "template": F.when(F.col("rule").isNull(), F.col("template"))}
+    return judged.select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in found],
+                         *[c.alias(name) for name, c in found.items()])
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,14 @@ def test_templates_tell_deep_segments_apart(spark):
     assert {(r.path.split("/")[5], r.verdict) for r in judged} == {("bad", "block"), ("good", "allow")}
 
 
+def test_clashing_columns_stay_or_are_replaced(spark):
+    pages = spark.createDataFrame([("http://h.org/a", "t", True, "s", "r", "v", "p")],
+                                  "url string, template string, blocked boolean, shape string, ruled string, verdict string, page string")
+    judged = url_filter.judge_urls(pages)
+    assert judged.columns == ["url", "blocked", "shape", "ruled", "page", "host", "path", "rule", "verdict", "template"]
+    assert tuple(judged.first()) == ("http://h.org/a", True, "s", "r", "p", "h.org", "/a", "org/", "allow", None)
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
