@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import clean as CL
 from spendcast.plans.fact_store import PARTIALS, STATS
-from spendcast.plans.incremental import FACTS_SCHEMA
+from spendcast.plans.fact_store import FACTS_SCHEMA
 from spendcast.sinks import store as S
 
 FILE = ["source", "src_file"]

@@ -1,275 +1,103 @@
-"""Incremental maintenance of the fact table and the model store.
+"""Jobs that keep the fact table and the forecast models current as files land.
 
-State, all under one folder:
+Facts are kept in a `FactStore`: each run merges the files that aren't merged
+yet, and compaction keeps the number of files per month small. Models are
+refitted only for series whose facts may have changed since the last refresh.
 
-    partials/run_id=R   partial facts of the files merged by run R, by month, so
-                        that a run reads only the months it touches
-    files/run_id=R      the files of run R: written last, it commits R
-    applied/run_id=R    R's dates have been rebuilt in the fact table
-    changes/run_id=B    fact keys whose values changed when the runs B were
-                        applied together
-    refreshed/run_id=B  B's changes have been refitted in the model store
-    divisors/N          spend units (whole or millionths) after the Nth rebuild
-    facts/date=D        the fact table, one partition per day
-    models/             model store (versioned, atomically replaced)
-
-A run writes the partials of files not yet merged, commits them by
-writing their file list, then rebuilds the fact rows of every day those
-partials touch from the partials of all committed runs. A run that stopped
-before its commit leaves partials nobody reads; one that stopped after it
-is finished by the next run, which rebuilds the days of every committed
-but not yet applied run. When new rows change what unit a source's spend is
-taken to be in, every day is rebuilt. So the fact table always converges to a full
-rebuild over exactly the committed files, each counted once.
+Each set of models names the manifest of the facts that it was fitted on, and
+becomes the current one only when complete. So a refresh that stops is made
+up for by the next one, which looks at all merges since that manifest.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions import rules
-from spendcast.operators import clean as CL
 from spendcast.operators import fit as FT
-from spendcast.plans.ingest import IngestRun, ingest_run
+from spendcast.plans.fact_store import FactStore, Manifest, file_batches
+from spendcast.plans.ingest import ingest_run
 from spendcast.plans.train import training_summary
 from spendcast.session import run_dir
 from spendcast.sinks import store as S
 
-FACTS_SCHEMA = ("date date, channel string, campaign_id string, campaign_name string, campaign_type string, "
-                "spend double, revenue double, clicks double, impressions double, conversions double, "
-                "daily_budget double, roas double, cpc double, ctr double, cvr double")
-UNITS_SCHEMA = "source string, divisor double"
-FACT_VALUE_COLUMNS = ["campaign_name", "campaign_type", *CL.MEASURES, *CL.RATIO_COLUMNS]
-
-
-def write_by_month(rows: DataFrame, path: str) -> None:
-    """By month, as days would make very many small files."""
-    months = rows.withColumn("month", 100 * F.year("date") + F.month("date"))
-    months.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
-
-
-class FactMerger:
-    """Merges landed export files into a fact table kept under `state_dir`."""
-
-    def __init__(self, run: IngestRun, state_dir: str):
-        self.run = run
-        self.state = state_dir.rstrip("/")
-        self.spark: SparkSession = run.spark
-
-    # -- reading state --------------------------------------------------
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
-        path = f"{self.state}/{name}"
-        if not S.path_exists(self.spark, path):
-            return None
-        r = self.spark.read
-        if schema:
-            r = r.schema(schema)
-        return r.parquet(path)
-
-    def _run_ids(self, name: str) -> set[str]:
-        return {c.split("=", 1)[1] for c in S.list_children(self.spark, f"{self.state}/{name}")
-                if c.startswith("run_id=")}
-
-    def merged_files(self) -> DataFrame:
-        log = self._read("files", "source string, src_file string, run_id string")
-        return log if log is not None else self.spark.createDataFrame([], "source string, src_file string, run_id string")
-
-    def facts(self) -> DataFrame:
-        f = self._read("facts", FACTS_SCHEMA)
-        return (f if f is not None else self.spark.createDataFrame([], FACTS_SCHEMA)).select(
-            *CL.FACT_COLUMNS, *CL.RATIO_COLUMNS)
-
-    def committed_runs(self) -> set[str]:
-        return self._run_ids("files")
-
-    # -- one run ----------------------------------------------------------
-    def merge(self, files: DataFrame) -> str | None:
-        """Merge the given (source, src_file) rows not merged yet; finish any
-        committed run whose days were not rebuilt. Returns the run id when
-        new files were merged."""
-        spark = self.spark
-        rid = None
-        new_files = (files.select("source", "src_file").distinct()
-                     .join(self.merged_files().select("source", "src_file"), ["source", "src_file"], "left_anti"))
-        if not new_files.isEmpty():
-            rid = f"r{uuid.uuid4().hex}"
-            rows = self.run.staged.join(new_files, ["source", "src_file"], "left_semi")
-            parts = CL.partial_facts(CL.cleaned_rows(rows, None))
-            write_by_month(parts, f"{self.state}/partials/run_id={rid}")
-            new_files.write.mode("overwrite").parquet(f"{self.state}/files/run_id={rid}")
-        self.apply_pending()
-        return rid
-
-    def apply_pending(self) -> None:
-        """Rebuild the days of every committed run not yet applied."""
-        committed = self.committed_runs()
-        pending = sorted(committed - self._run_ids("applied"))
-        if not pending:
-            return
-        spark = self.spark
-        partials = spark.read.parquet(f"{self.state}/partials").filter(F.col("run_id").isin(sorted(committed)))
-        units = {r["source"]: float(r["divisor"]) for r in self.run.divisors.collect()}
-        rebuilds, known = self._last_units()
-        flipped = known is not None and known != units
-        touched = (partials if flipped else partials.filter(F.col("run_id").isin(pending))).select("month", "date").distinct()
-        divisors = spark.createDataFrame(sorted(units.items()), UNITS_SCHEMA)
-        new = CL.facts_from_partials(partials.join(F.broadcast(touched), ["month", "date"], "left_semi"), divisors)
-        # Named for all pending runs: a stopped attempt's log lacks the changes of later ones.
-        batch = hashlib.sha1(" ".join([str(rebuilds), *pending]).encode()).hexdigest()
-        new.write.mode("overwrite").parquet(f"{self.state}/staging/{batch}")
-        new = spark.read.parquet(f"{self.state}/staging/{batch}")
-        self._record_changes(batch, new, touched)
-        (new.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{self.state}/facts"))
-        divisors.coalesce(1).write.mode("overwrite").parquet(f"{self.state}/divisors/{rebuilds + 1}")
-        for r in pending:
-            spark.createDataFrame([(r,)], "run_id string").write.mode("overwrite").parquet(
-                f"{self.state}/applied/run_id={r}")
-
-    def _last_units(self) -> tuple[int, dict[str, float] | None]:
-        """How many rebuilds are complete, and the spend divisor of each source in the last one."""
-        done = [int(n) for n in S.list_children(self.spark, f"{self.state}/divisors")
-                if S.path_exists(self.spark, f"{self.state}/divisors/{n}/_SUCCESS")]
-        if not done:
-            return 0, None
-        rows = self.spark.read.schema(UNITS_SCHEMA).parquet(f"{self.state}/divisors/{max(done)}").collect()
-        return max(done), {r["source"]: r["divisor"] for r in rows}
-
-    def _record_changes(self, rid: str, new: DataFrame, touched: DataFrame) -> None:
-        """Keys whose fact values differ from the current table, with old
-        and new type. Kept once written, so a rerun after the fact write
-        does not lose them."""
-        path = f"{self.state}/changes/run_id={rid}"
-        if S.path_exists(self.spark, f"{path}/_SUCCESS"):
-            return
-        old = self.facts().join(F.broadcast(touched), "date", "left_semi")
-        keys = ["date", "channel", "campaign_id"]
-        o, n = old.alias("o"), new.alias("n")
-        cond = ((F.col("o.date") == F.col("n.date")) & (F.col("o.channel") == F.col("n.channel"))
-                & F.col("o.campaign_id").eqNullSafe(F.col("n.campaign_id")))
-        same = F.lit(True)
-        for c in FACT_VALUE_COLUMNS:
-            same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-        changed = (o.join(n, cond, "full_outer").filter(~same)
-                   .select(*[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
-                           F.col("o.campaign_type").alias("old_type"), F.col("n.campaign_type").alias("new_type")))
-        changed.write.mode("overwrite").parquet(path)
-
-
-def file_batches(run: IngestRun, n_batches: int) -> DataFrame:
-    """Export files numbered into landing-order batches 0..n-1 (the file
-    list has one row per landed file)."""
-    per_file = (run.staged.groupBy("source", "src_file").agg(F.count(F.lit(1)).alias("n")))
-    landed = files_landed(run)
-    files = per_file.join(landed, ["source", "src_file"])
-    return files.withColumn("batch", F.ntile(n_batches).over(Window.orderBy("first_loaded_at", "source", "src_file")) - 1)
-
-
-def files_landed(run: IngestRun) -> DataFrame:
-    parts = [df.groupBy(rules.FILE_COLUMN).agg(F.min(rules.LOADED_AT_COLUMN).alias("first_loaded_at"))
-             .withColumn("source", F.lit(s)) for s, df in run.exports.frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 class ModelRefresher:
-    """Refits only the series whose facts changed, keeping the model store
-    equal to a full fit of the current fact table."""
+    """Keeps models under the fact store's folder equal to a full fit of its facts."""
 
-    def __init__(self, merger: FactMerger):
-        self.m = merger
-        self.spark = merger.spark
-        self.store = f"{merger.state}/models"
+    def __init__(self, facts: FactStore) -> None:
+        self.facts, self.spark = facts, facts.spark
+        self.place = f"{facts.place}/models"
 
     def refresh(self) -> DataFrame:
-        m = self.m
-        pending = sorted(m._run_ids("changes") - m._run_ids("refreshed"))
+        """The models of the current facts."""
+        now = self.facts.manifest()
         try:
-            version = S.current_version(self.spark, self.store)
-            old_models = S.read_models(self.spark, version)
+            version = S.current_version(self.spark, self.place)
         except FileNotFoundError:
-            old_models = None
-        if not pending and old_models is not None:
-            return old_models
-        facts = m.facts()
-        if old_models is None:
-            models = FT.fit_series(facts)
+            version = None
+        before = self.facts.manifest(S.stored_fingerprint(self.spark, version)) if version else Manifest()
+        if version and before.files == now.files:  # a compaction changes no fact
+            return S.read_models(self.spark, version)
+        facts = self.facts.facts(now)
+        if version and self._units(before) == self._units(now):
+            models = refitted(S.read_models(self.spark, version), facts, self.facts.touched_campaigns(before, now))
         else:
-            ch = self.spark.read.parquet(f"{m.state}/changes").filter(F.col("run_id").isin(pending))
-            models = self._upsert(old_models, facts, ch)
-        v = S.new_version(self.store)
-        S.write_models(models, v)
-        models = S.read_models(self.spark, v)
+            models = FT.fit_series(facts)
+        version = S.new_version(self.place)
+        S.write_models(models, version)
+        models = S.read_models(self.spark, version)
         S.write_summary(training_summary(facts, models, float("nan")).withColumn(
-            "gbr_cv_mae", F.lit(None).cast("double")), v)
-        S.commit(self.spark, v)
-        for r in pending:
-            self.spark.createDataFrame([(r,)], "run_id string").write.mode("overwrite").parquet(
-                f"{m.state}/refreshed/run_id={r}")
+            "gbr_cv_mae", F.lit(None).cast("double")), version)
+        S.commit(self.spark, version, now.path)
         return models
 
-    @staticmethod
-    def _upsert(old: DataFrame, facts: DataFrame, changes: DataFrame) -> DataFrame:
-        ch_keys = changes.select("channel").distinct()
-        type_keys = (changes.select("channel", F.col("old_type").alias("campaign_type"))
-                     .unionByName(changes.select("channel", F.col("new_type").alias("campaign_type")))
-                     .filter(F.col("campaign_type").isNotNull()).distinct())
-        camp_keys = changes.select("channel", "campaign_id").distinct()
-        touched = (ch_keys.select(F.lit("channel").alias("level"), "channel",
-                                  F.lit(None).cast("string").alias("campaign_type"),
-                                  F.lit(None).cast("string").alias("campaign_id"))
-                   .unionByName(type_keys.select(F.lit("campaign_type").alias("level"), "channel", "campaign_type",
-                                                 F.lit(None).cast("string").alias("campaign_id")))
-                   .unionByName(camp_keys.select(F.lit("campaign").alias("level"), "channel",
-                                                 F.lit(None).cast("string").alias("campaign_type"), "campaign_id")))
-        daily = FT.series_daily(facts)
-        key_type = F.when(F.col("level") == "campaign", F.lit(None).cast("string")).otherwise(F.col("campaign_type"))
+    def _units(self, manifest: Manifest) -> dict[str, float]:
+        """The divisors other than one; a source without spend has none."""
+        return {r.source: r.divisor for r in self.facts.spend_units(manifest).collect() if r.divisor != 1}
+
+
+def refitted(models: DataFrame, facts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The models with those of the given campaigns and their channels fitted
+    anew. New rows can move a fact from one campaign type to another, so all
+    types of these channels are fitted too; the channel's own series reads the
+    same facts anyway."""
+    levels = F.explode(F.array(F.lit("channel"), F.lit("campaign_type")))
+    touched = campaigns.select(F.lit("campaign").alias("level"), "channel", "campaign_id").unionByName(
+        campaigns.select("channel").distinct().select(levels.alias("level"), "channel", F.lit(None).cast("string").alias("campaign_id")))
 
-        def match(a, b):
-            return ((F.col(f"{a}.level") == F.col(f"{b}.level")) & (F.col(f"{a}.channel") == F.col(f"{b}.channel"))
-                    & F.col(f"{a}.tk").eqNullSafe(F.col(f"{b}.campaign_type"))
-                    & F.col(f"{a}.campaign_id").eqNullSafe(F.col(f"{b}.campaign_id")))
+    def of_touched(rows: DataFrame, how: str) -> DataFrame:
+        r, t = rows.alias("r"), touched.alias("t")
+        same = ((F.col("r.level") == F.col("t.level")) & (F.col("r.channel") == F.col("t.channel"))
+                & F.col("r.campaign_id").eqNullSafe(F.col("t.campaign_id")))
+        return r.join(t, same, how)
 
-        t = touched.alias("t")
-        d = daily.withColumn("tk", F.col("campaign_type")).alias("d")
-        refit_daily = d.join(t, match("d", "t"), "left_semi").drop("tk")
-        refit = FT.fit_series_from_daily(refit_daily).select(*FT.MODEL_COLUMNS)
-        o = old.withColumn("tk", key_type).alias("o")
-        kept = o.join(t, match("o", "t"), "left_anti").drop("tk")
-        return kept.select(*FT.MODEL_COLUMNS).unionByName(refit)
+    new = FT.fit_series_from_daily(of_touched(FT.series_daily(facts), "left_semi"))
+    return of_touched(models, "left_anti").select(*FT.MODEL_COLUMNS).unionByName(new.select(*FT.MODEL_COLUMNS))
 
 
-def run_in_batches(spark: SparkSession, export_dir: str, n_batches: int = 3,
-                   state_dir: str | None = None, refresh_models: bool = False):
-    """Merge the exports' files in landing-order batches, rerunning one
-    batch to show reruns change nothing; optionally refresh models after
-    each run."""
+def merge_in_batches(spark: SparkSession, export_dir: str, n_batches: int, state_dir: str | None,
+                     with_models: bool = False) -> FactStore:
+    """Merge the exports' files in landing order, n_batches runs in all. Files
+    that are merged already are skipped."""
     run = ingest_run(spark, export_dir)
     run.check()
-    merger = FactMerger(run, state_dir or run_dir(spark, "incremental"))
-    batches = file_batches(run, n_batches).cache()
-    refresher = ModelRefresher(merger) if refresh_models else None
-    for b in list(range(n_batches)) + [n_batches // 2]:
-        merger.merge(batches.filter(F.col("batch") == b))
-        if refresher:
-            refresher.refresh()
-    batches.unpersist()
-    return merger, refresher
+    store = FactStore(run, state_dir or run_dir(spark, "incremental"))
+    batches = S.write_version(file_batches(run, n_batches), run_dir(spark, "landed_files"))
+    for k in range(n_batches):
+        store.merge(batches.filter(F.col("batch") == k))
+        if with_models:
+            ModelRefresher(store).refresh()
+        store.compact()
+    return store
 
 
-def incremental_fact_merge(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
+def incremental_fact_merge(spark: SparkSession, export_dir: str, n_batches: int = 3, state_dir: str | None = None) -> DataFrame:
     """The facts after merging all landed files. With a state_dir that is
     kept between calls, only files that aren't merged yet are read."""
-    merger, _ = run_in_batches(spark, export_dir, state_dir=state_dir)
-    return merger.facts()
+    return merge_in_batches(spark, export_dir, n_batches, state_dir).facts()
 
 
-def incremental_model_refresh(spark: SparkSession, export_dir: str, state_dir: str | None = None) -> DataFrame:
-    merger, refresher = run_in_batches(spark, export_dir, state_dir=state_dir, refresh_models=True)
-    return S.read_models(spark, S.current_version(spark, refresher.store))
+def incremental_model_refresh(spark: SparkSession, export_dir: str, n_batches: int = 3, state_dir: str | None = None) -> DataFrame:
+    """The models after merging all landed files, refreshed after each run."""
+    return ModelRefresher(merge_in_batches(spark, export_dir, n_batches, state_dir, with_models=True)).refresh()

@@ -117,13 +117,12 @@ def load_facts(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def write_facts(run: IngestRun, out_dir: str) -> DataFrame:
-    """Check the sources, then write the fact table (replacing an earlier
-    one) and the quality report beside it; return the written facts."""
+    """Check the sources, then write the fact table and the quality report
+    beside it; return the written facts. Each is a new version, so the earlier
+    table stays the current one until this one is complete."""
     run.check()
-    spark = run.spark
-    run.facts.write.mode("overwrite").parquet(f"{out_dir}/facts")
-    facts = spark.read.parquet(f"{out_dir}/facts")
-    A.quality_report(facts).write.mode("overwrite").json(f"{out_dir}/quality_report")
+    facts = S.write_version(run.facts, f"{out_dir}/facts")
+    A.quality_report(facts).write.json(S.new_version(f"{out_dir}/quality_report"))
     return facts
 
 

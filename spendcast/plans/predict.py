@@ -44,8 +44,7 @@ class PredictResult:
 
 def forecasts_written(models: DataFrame, horizons, path: str) -> DataFrame:
     """Forecast every series and horizon, write once, read back."""
-    FC.forecast_series(models, horizons).drop("points").write.mode("overwrite").parquet(path)
-    return models.sparkSession.read.parquet(path)
+    return S.write_version(FC.forecast_series(models, horizons).drop("points"), path)
 
 
 def predict(spark: SparkSession, store_dir: str, horizon: int = 30, out_dir: str | None = None) -> PredictResult:
@@ -68,7 +67,7 @@ def predict(spark: SparkSession, store_dir: str, horizon: int = 30, out_dir: str
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).json(path)
+    return spark.read.schema(REPORT_SCHEMA).json(S.newest_version(spark, path))
 
 
 # ---- jobs from freshly fitted models (no store) -----------------------------
@@ -139,7 +138,8 @@ def prediction_table(spark: SparkSession, export_dir: str, horizon: int = 30) ->
 
 def _with_blend(models: DataFrame, horizons) -> DataFrame:
     """The prediction table. The blend needs the channels alone, so no other
-    series is forecast a second time."""
+    series is forecast a second time. The models are written, as both read them."""
+    models = S.write_version(models, run_dir(models.sparkSession, "models"))
     channels = FC.forecast_series(models.filter(F.col("level") == "channel"), horizons)
     return FC.prediction_table(FC.forecast_series(models, horizons).drop("points"),
                                FC.blended_forecast(channels.drop("points"))).drop("_order")
@@ -157,9 +157,7 @@ def channel_shares(spark: SparkSession, export_dir: str, horizon: int = 30) -> D
 def split_channel_forecast(spark: SparkSession, export_dir: str, horizon: int = 30) -> DataFrame:
     """Campaign plans that add up to their channel's forecast. The facts are
     written once, since the forecast and the shares both read them."""
-    path = run_dir(spark, "split_forecast")
-    load_facts(spark, export_dir).write.parquet(path)
-    facts = spark.read.parquet(path)
+    facts = S.write_version(load_facts(spark, export_dir), run_dir(spark, "split_forecast"))
     return FC.split_channel_forecast(facts, FC.forecast_series(FT.fit_series(facts, ("channel",)), [horizon]), horizon)
 
 
@@ -201,8 +199,9 @@ def multi_horizon_forecasts(spark: SparkSession, export_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, export_dir: str, horizon: int = 30, cutoff=None) -> DataFrame:
     """Fit on facts up to the cutoff (default: latest date minus H), forecast
     each series for H days after its own last date, and score against the
-    revenue that followed. Actuals join the forecasts on the series key."""
-    facts = load_facts(spark, export_dir)
+    revenue that followed. Actuals join the forecasts on the series key. The
+    facts are written once, as the cutoff, the fit and the actuals all read them."""
+    facts = S.write_version(load_facts(spark, export_dir), run_dir(spark, "backtest"))
     if cutoff is None:
         cutoff = facts.agg(F.max("date")).first()[0] - dt.timedelta(days=horizon)
     cut = F.lit(cutoff).cast("date")

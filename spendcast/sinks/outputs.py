@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.operators.forecast import PREDICTION_COLUMNS, SIX
+from spendcast.sinks.store import new_version, newest_version
 
 PREDICTION_SCHEMA = ("campaign_id string, campaign_name string, channel string, campaign_type string, "
                      "forecast_period_days int, revenue_p10 double, revenue_p50 double, revenue_p90 double, "
@@ -13,19 +14,21 @@ PREDICTION_SCHEMA = ("campaign_id string, campaign_name string, channel string,
 
 
 def write_predictions(table: DataFrame, path: str) -> None:
-    """Headered CSV in the fixed column order, replacing earlier output.
-    Text with commas, quotes or line breaks is quoted; text is written as
-    it is, edge white space included."""
-    (table.select(*PREDICTION_COLUMNS).write.mode("overwrite")
+    """Headered CSV in the fixed column order, as a new version under path.
+    The earlier output stays the current one until this one is complete. Text
+    with commas, quotes or line breaks is quoted; text is written as it is,
+    edge white space included."""
+    (table.select(*PREDICTION_COLUMNS).write
      .option("header", True).option("quoteAll", False).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .csv(new_version(path)))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete output under path."""
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(PREDICTION_SCHEMA).csv(path))
+            .schema(PREDICTION_SCHEMA).csv(newest_version(spark, path)))
 
 
 def six_struct() -> F.Column:
@@ -83,4 +86,5 @@ def forecast_report(forecasts: DataFrame, summaries: DataFrame, top: DataFrame,
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """One JSON line per horizon, as a new version under path."""
+    report.coalesce(1).write.json(new_version(path))

@@ -76,12 +76,18 @@ def write_version(df: DataFrame, place: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
-def read_version(spark: SparkSession, place: str, schema: str) -> DataFrame:
-    """The newest complete version under place; no rows if there is none."""
+def newest_version(spark: SparkSession, place: str) -> str | None:
+    """The path of the newest complete version under place; None if there is none."""
     for name in reversed(list_children(spark, place)):
         if name.startswith("v") and path_exists(spark, f"{place.rstrip('/')}/{name}/_SUCCESS"):
-            return spark.read.schema(schema).parquet(f"{place.rstrip('/')}/{name}")
-    return spark.createDataFrame([], schema)
+            return f"{place.rstrip('/')}/{name}"
+    return None
+
+
+def read_version(spark: SparkSession, place: str, schema: str) -> DataFrame:
+    """The newest complete version under place; no rows if there is none."""
+    path = newest_version(spark, place)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def stored_fingerprint(spark: SparkSession, version_dir: str) -> str | None:

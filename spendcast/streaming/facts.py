@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import aggregate as A
 from spendcast.operators import clean as CL
-from spendcast.plans.incremental import FACTS_SCHEMA, write_by_month
+from spendcast.plans.fact_store import FACTS_SCHEMA, write_by_month
 from spendcast.plans.ingest import ingest_run
 from spendcast.session import run_dir
 from spendcast.sinks import store as S

@@ -16,3 +16,13 @@ def test_prediction_csv_round_trip(spark, scratch):
     back = O.read_predictions(spark, path)
     assert back.columns == df.columns
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_a_stopped_write_keeps_the_earlier_predictions(spark, scratch):
+    """Made-up row; the second write has data files but no end marker."""
+    df = spark.createDataFrame([("1", "a", "Meta Ads", "Social", 30, *[1.0] * 6)], O.PREDICTION_SCHEMA)
+    path = f"{scratch}/preds"
+    O.write_predictions(df, path)
+    stopped = O.new_version(path)
+    df.unionAll(df).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(stopped)
+    assert O.read_predictions(spark, path).collect() == df.collect()

@@ -1,6 +1,7 @@
 """Model store round trip, incremental merge with a stop and rerun, model
 refresh, and the streaming fact table with a restart."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -12,6 +13,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.plans import incremental as INC
+from spendcast.plans.fact_store import FACTS_SCHEMA, FactStore, file_batches
 from spendcast.plans.ingest import check_sources, ingest_run
 from spendcast.plans.predict import predict_forecasts
 from spendcast.plans.train import exports_fingerprint, gbt_cv_mae, gbt_fit, train, train_store
@@ -45,34 +47,26 @@ def test_store_round_trip(spark, small_dir, scratch):
     assert summary.first().seed == 42
 
 
-def test_incremental_merge_survives_stop_and_rerun(spark, small_dir, scratch, batch_facts):
-    run = ingest_run(spark, small_dir)
-    merger = INC.FactMerger(run, os.path.join(scratch, "inc"))
-    batches = INC.file_batches(run, 4).cache()
-    # Newest files first, so older days arrive late.
-    merger.merge(batches.filter("batch = 3"))
-    # A run stopped after writing partials but before its commit.
-    rows = run.staged.join(batches.filter("batch = 1").select("source", "src_file"), ["source", "src_file"], "left_semi")
-    from spendcast.operators import clean as CL
-    INC.write_by_month(CL.partial_facts(CL.cleaned_rows(rows, None)), f"{merger.state}/partials/run_id=rstopped")
-    merger.merge(batches.filter("batch = 0"))
-    merger.merge(batches.filter("batch = 0"))  # rerun: nothing new
-    merger.merge(batches.filter("batch >= 1"))
-    assert mismatches(merger.facts(), batch_facts, FACT_KEYS).count() == 0
-    assert merger.merged_files().count() == batches.count()
-
-
-def test_changed_spend_units_rebuild_every_day(spark, small_dir, scratch, batch_facts):
-    """The first merge takes all spend as whole units; the next one corrects the days it doesn't touch too."""
-    run = ingest_run(spark, small_dir)
-    batches = INC.file_batches(run, 2).cache()
-    early = ingest_run(spark, small_dir)
-    early.divisors = run.divisors.withColumn("divisor", F.lit(1.0))
-    state = os.path.join(scratch, "units")
-    INC.FactMerger(early, state).merge(batches.filter("batch = 0"))
-    merger = INC.FactMerger(run, state)
-    merger.merge(batches.filter("batch = 1"))
-    assert mismatches(merger.facts(), batch_facts, FACT_KEYS).count() == 0
+class Stopped(Exception):
+    pass
+
+
+def stop(*args):
+    raise Stopped
+
+
+def test_incremental_merge_survives_stop_and_rerun(spark, small_dir, scratch, batch_facts, monkeypatch):
+    """A stopped first run, then all files in several runs, then again."""
+    state = os.path.join(scratch, "inc")
+    monkeypatch.setattr(FactStore, "_commit", stop)
+    with pytest.raises(Stopped):
+        INC.incremental_fact_merge(spark, small_dir, 3, state)
+    monkeypatch.undo()
+    assert FactStore(ingest_run(spark, small_dir), state).facts().count() == 0
+    for n_batches in (3, 2):
+        assert mismatches(INC.incremental_fact_merge(spark, small_dir, n_batches, state), batch_facts, FACT_KEYS).count() == 0
+    store = FactStore(ingest_run(spark, small_dir), state)
+    assert store.merged_files(store.manifest()).count() == file_batches(store.run, 1).count()
 
 
 def test_a_tree_model_is_trained_once(spark, small_dir, scratch, monkeypatch):
@@ -91,44 +85,61 @@ def test_a_tree_model_is_trained_once(spark, small_dir, scratch, monkeypatch):
         gbt_cv_mae(spark, small_dir, scratch)
 
 
-def test_model_refresh_equals_full_fit(spark, small_dir, scratch, batch_facts):
-    run = ingest_run(spark, small_dir)
-    merger = INC.FactMerger(run, os.path.join(scratch, "refresh"))
-    refresher = INC.ModelRefresher(merger)
-    batches = INC.file_batches(run, 3).cache()
-    for b in (0, 2, 1):
-        merger.merge(batches.filter(F.col("batch") == b))
-        models = refresher.refresh()
-    full = FT.fit_series(batch_facts)
-    assert mismatches(models, full, MODEL_KEYS).count() == 0
-
-
-@pytest.mark.parametrize("first_id, second_id", [("ra", "rb"), ("rb", "ra")])
-def test_refresh_after_a_stop_misses_no_series(spark, small_dir, scratch, batch_facts, monkeypatch, first_id, second_id):
-    """A run stops right after logging its changes; the next one merges more."""
-    run = ingest_run(spark, small_dir)
-    merger = INC.FactMerger(run, os.path.join(scratch, "stopped"))
-    batches = INC.file_batches(run, 2).cache()
-
-    class Stopped(Exception):
-        pass
-
-    ids = iter((first_id, second_id))
-    monkeypatch.setattr(INC.uuid, "uuid4", lambda: type("Id", (), {"hex": next(ids)})())
-    log = merger._record_changes
-
-    def log_and_stop(*args):
-        log(*args)
-        raise Stopped
-
-    monkeypatch.setattr(merger, "_record_changes", log_and_stop)
+def test_refreshed_models_equal_a_full_fit(spark, small_dir, scratch, batch_facts, monkeypatch):
+    """Late files come first; a refresh stops before its commit, and the next
+    one makes up for it after another merge and a compaction."""
+    store = FactStore(ingest_run(spark, small_dir), os.path.join(scratch, "refresh"))
+    refresher = INC.ModelRefresher(store)
+    batches = file_batches(store.run, 4).cache()
+    store.merge(batches.filter("batch = 3"))
+    first = refresher.refresh()
+    assert mismatches(first, FT.fit_series(store.facts()), MODEL_KEYS).count() == 0
+    store.merge(batches.filter("batch = 0"))
+    monkeypatch.setattr(S, "commit", stop)
     with pytest.raises(Stopped):
-        merger.merge(batches.filter("batch = 0"))
-    monkeypatch.setattr(merger, "_record_changes", log)
-    merger.merge(batches.filter("batch = 1"))
+        refresher.refresh()
     monkeypatch.undo()
-    models = INC.ModelRefresher(merger).refresh()
+    store.merge(batches)
+    store.compact()
+    models = refresher.refresh()
     assert mismatches(models, FT.fit_series(batch_facts), MODEL_KEYS).count() == 0
+    version = S.current_version(spark, refresher.place)
+    store.merge(batches)
+    refresher.refresh()  # nothing new
+    assert S.current_version(spark, refresher.place) == version
+
+
+def test_a_changed_spend_unit_corrects_all_facts_and_models(spark, small_dir, scratch):
+    """Spend of the first file to merge is made small enough to pass for whole
+    units; the other files show that it is in millionths."""
+    run = ingest_run(spark, small_dir)
+    source = next(r.source for r in run.divisors.collect() if r.divisor > 1)
+    file = run.staged.filter(F.col("source") == source).agg(F.min("src_file")).first()[0]
+    small = F.col("src_file") == file
+    run.staged = run.staged.withColumn("spend_raw", F.when(small, F.col("spend_raw") / 1e6).otherwise(F.col("spend_raw")))
+    store = FactStore(run, os.path.join(scratch, "units"))
+    refresher = INC.ModelRefresher(store)
+    files = file_batches(run, 1).cache()
+    store.merge(files.filter(small))
+    assert [r.divisor for r in store.spend_units(store.manifest()).collect()] == [1.0]
+    refresher.refresh()
+    store.merge(files)
+    assert mismatches(store.facts(), run.facts, FACT_KEYS).count() == 0
+    assert mismatches(refresher.refresh(), FT.fit_series(run.facts), MODEL_KEYS).count() == 0
+
+
+def test_untouched_series_keep_their_models(spark):
+    """Made-up facts: only the campaign with new rows, its channel and the types there are fitted anew."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(40)]
+    rows = [(d, channel, i, f"n{i}", kind, 1.0 + k, 2.0 + k, 1.0, 1.0, 1.0, 1.0, None, None, None, None)
+            for k, d in enumerate(days) for channel, i, kind in (("A", "1", "x"), ("A", None, "y"), ("B", "1", "x"))]
+    facts = spark.createDataFrame(rows, FACTS_SCHEMA)
+    old = FT.fit_series(facts).withColumn("daily_revenue_mean", F.lit(-1.0))
+    touched = spark.createDataFrame([("A", None)], "channel string, campaign_id string")
+    new = INC.refitted(old, facts, touched).collect()
+    assert len(new) == old.count()
+    kept = {(r.level, r.channel, r.campaign_id) for r in new if r.daily_revenue_mean == -1}
+    assert kept == {("campaign", "A", "1"), ("campaign", "B", "1"), ("channel", "B", None), ("campaign_type", "B", None)}
 
 
 def test_stored_models_forecast_without_exports(spark, small_dir, scratch):
@@ -161,7 +172,7 @@ def test_a_null_on_one_side_is_a_mismatch(spark):
 def test_stream_with_restart(spark, small_dir, scratch, batch_facts):
     run = ingest_run(spark, small_dir)
     land = os.path.join(scratch, "landing")
-    files = INC.file_batches(run, 4)
+    files = file_batches(run, 4)
     sources = {s: os.path.join(land, s) for s in run.exports.frames}
     schemas = {s: df.schema for s, df in run.exports.frames.items()}
     state = os.path.join(scratch, "stream")
