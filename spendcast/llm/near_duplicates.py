@@ -15,7 +15,8 @@ similarity of at least `percent`. The steps:
    others. Most such pairs are ruled out without a comparison, by bitmaps in
    which each shingle flips one bit: two sets differ in at least as many
    shingles as their bitmaps differ in bits. The rest are compared exactly,
-   each pair once.
+   each pair once. The largest component of a bucket isn't compared within
+   itself, so a text beside a million copies costs a million tests at most.
 
 So no bucket is expanded into all its pairs, however large a group of copies
 is, and no candidate is dropped without proof.
@@ -123,22 +124,37 @@ def can_differ(by: Column, n: Column, other: Column, percent: int) -> Column:
     return (100 + percent) * by <= (100 - percent) * (n + other)
 
 
+def mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The rows (key, node, component, ...) of buckets with several components;
+    main marks those of the bucket's largest component."""
+    sizes = labelled.groupBy("key", "component").agg(F.count("*").alias("n_rows"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n_rows", "component")).alias("largest"), F.count("*").alias("many"))
+    mixed = largest.filter("many > 1").select("key", F.col("largest.component").alias("main"))
+    return labelled.join(mixed, "key").withColumn("main", F.col("component") == F.col("main"))
+
+
+def across(rows: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides a and b of a join of mixed buckets, and its condition: every
+    two nodes of a bucket once, but for those that are both of its largest
+    component."""
+    return rows.alias("a"), rows.filter("not main").alias("b"), (
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.main") | (F.col("a.node") < F.col("b.node"))))
+
+
 def open_pairs(rows: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from one bucket and different components that could be
     similar, each once."""
     labelled = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    rows = stored(labelled.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "near_duplicates")
+    rows = stored(mixed_buckets(labelled).join(sets.select("node", "bitmap"), "node"), "near_duplicates")
 
-    a, b = rows.alias("a"), rows.alias("b")
+    a, b, together = across(rows)
     differing = sum((F.bit_count(F.get("a.bitmap", F.lit(k)).bitwiseXOR(F.get("b.bitmap", F.lit(k)))) for k in range(BITMAP_WORDS)), F.lit(0))
     both = F.array_intersect("a.parts", "b.parts")
-    fits = ((F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-            & (F.col("a.component") != F.col("b.component"))
+    fits = (together & (F.col("a.component") != F.col("b.component"))
             & can_differ(F.abs(F.col("a.n") - F.col("b.n")), F.col("a.n"), F.col("b.n"), percent)
             & can_differ(differing, F.col("a.n"), F.col("b.n"), percent)
             & (F.xxhash64(F.get(both, F.lit(0)), F.get(both, F.lit(1))) == F.col("a.key")))  # the pair's first key alone
-    return a.join(b, fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return a.join(b, fits).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
 def numbered_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -64,6 +64,16 @@ def test_edited_copies_and_odd_rows(spark):
     assert groups(docs, 4) == brute_force([(d, t) for d, t, _ in rows], 4)
 
 
+def test_a_large_group_is_not_compared_within_itself(spark):
+    """One bucket of 1,000 linked texts and three others, and one bucket of a single group."""
+    rows = spark.range(1000).selectExpr("1L key", "id node", "0L component").unionAll(
+        spark.createDataFrame([(1, 2000, 2000), (1, 2001, 2000), (1, -5, -5), (2, 1, 0), (2, 2, 0)], "key long, node long, component long"))
+    a, b, together = near_duplicates.across(near_duplicates.mixed_buckets(rows).cache())
+    pairs = a.join(b, together).select("a.key", F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+    assert pairs.count() == pairs.distinct().count() == 3 * 1000 + 3
+    assert pairs.filter("key = 2").isEmpty()
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(2, "a b c d e f"), (2, "a b c d e f"), (1, "A b c d e f")], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 3
