@@ -139,13 +139,16 @@ def counted(pages: pd.Series) -> pd.Series:
 
 def learn_costs(pages: DataFrame, column: str = "html", sample: int = SAMPLE_PAGES) -> dict[str, float]:
     """What each HTML tag costs, from at most `sample` pages: the log odds of
-    standing outside the content, within LEAST and MOST."""
+    standing outside the content, within LEAST and MOST.
+
+    `take` reads only the first partitions and brings no page to the caller,
+    just its counts of known tags, which are few."""
     known = [*BLOCKS, *VOID, "a", "b", "em", "i", "span", "strong", "td", "th", "u"]
-    rows = (pages.select(column).limit(sample).select(F.explode(counted(column)).alias("tag", "n"))
-            .groupBy("tag").agg(F.sum("n").alias("n"))
-            .filter(F.substring("tag", 2, 100).isin(known)).collect())
-    seen = {r["tag"]: r["n"] for r in rows}
-    return {t: min(MOST, max(LEAST, math.log((seen.get("-" + t, 0) + 1) / (seen.get("+" + t, 0) + 1)))) for t in known}
+    counts = F.map_filter(counted(column), lambda tag, n: F.substring(tag, 2, 100).isin(known))
+    seen: Counter = Counter()
+    for row in pages.select(counts.alias("tags")).take(sample):
+        seen.update(row["tags"])
+    return {t: min(MOST, max(LEAST, math.log((seen["-" + t] + 1) / (seen["+" + t] + 1)))) for t in known}
 
 
 def main_text(page: str | None, costs: Mapping[str, float]) -> str:
