@@ -30,6 +30,10 @@ MAX_SHOUTED_PERCENT = 30
 MAX_DUPLICATE_LINE_PERCENT = 40
 #: Rows on which the rules are timed. The order they are run in depends on it, no verdict does.
 SAMPLE_ROWS = 2000
+#: What a rule costs on the sample at least; smaller differences are noise.
+LEAST_SECONDS = 0.005
+#: Longer texts aren't used to time the rules, which bounds the sample's size.
+SAMPLE_CHARS = 20_000
 
 
 def symbol_count(text: Column) -> Column:
@@ -88,18 +92,33 @@ def order_rules(docs: DataFrame, rules: Mapping[str, Callable] = RULES, text: st
     """Rule names by rejections per second, the most first, as measured on at
     most sample_rows rows of docs. An empty table keeps the given order.
 
+    Each rule runs once before it is timed, and the time of a rule that does
+    nothing is taken off, so neither compilation nor the start of a job counts.
+
     `take` reads only the first partitions; a limit inside the plan would
     shuffle that many rows of every partition."""
-    rows = docs.select(F.col(text).alias("text")).take(sample_rows)
+    short = F.length(F.coalesce(F.col(text), F.lit(""))) <= SAMPLE_CHARS
+    rows = docs.filter(short).select(F.col(text).alias("text")).take(sample_rows)
     sample = docs.sparkSession.createDataFrame(rows, "text string").select("text", words(F.col("text")).alias("ws")).cache()
     try:
         if not sample.count():
             return list(rules)
+
+        def timed(rule: Callable[[Column, Column], Column]) -> tuple[int, float]:
+            """Rows that the rule rejects, and the seconds of its faster run of two after a first."""
+            counted = sample.select(F.count_if(rule(F.col("text"), F.col("ws"))))
+            rejected, seconds = counted.first()[0], []
+            for _ in range(2):
+                began = time.perf_counter()
+                counted.first()
+                seconds.append(time.perf_counter() - began)
+            return rejected, min(seconds)
+
+        idle = timed(lambda text, ws: F.size(ws) < 0)[1]
         rate = {}
         for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.select(F.count_if(rule(F.col("text"), F.col("ws")))).first()[0]
-            rate[name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = timed(rule)
+            rate[name] = rejected / max(seconds - idle, LEAST_SECONDS)
         return sorted(rules, key=lambda name: -rate[name])
     finally:
         sample.unpersist()
