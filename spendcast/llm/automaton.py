@@ -106,6 +106,24 @@ class Automaton:
                 seen.add(state)
         return set().union(*(self.ends[s] for s in seen))
 
+    def places(self, data: bytes) -> list[tuple[int, int, frozenset[int]]]:
+        """(start, end, numbers) of the stretches of data that hold matches of
+        these patterns. In its first state the automaton has no match under
+        way, so no match reaches from one stretch into another."""
+        step, accepting, state, start, seen, out = self.step, self.accepting, 0, 0, set(), []
+        for k, byte in enumerate(data):
+            state = step[state + byte]
+            if not state:
+                if seen:
+                    out.append((start, k, frozenset().union(*(self.ends[s] for s in seen))))
+                    seen = set()
+                start = k + 1
+            elif state >= accepting:
+                seen.add(state)
+        if seen:
+            out.append((start, len(data), frozenset().union(*(self.ends[s] for s in seen))))
+        return out
+
 
 def compile_all(patterns: list[list[Part]]) -> Automaton:
     nfa = _Nfa()

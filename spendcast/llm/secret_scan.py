@@ -1,8 +1,9 @@
 """Credentials in documents: found, reported as spans, or masked.
 
 All rules are compiled into one deterministic automaton, which reads each
-text once as UTF-8 bytes and tells which rules match anywhere. Only for
-those, few as they are, a regular expression then places the spans. The span
+text once as UTF-8 bytes. Where a text has a match, which few have, it also
+tells the stretches that hold matches, and of which rules. There alone, a
+regular expression divides the stretch into matches and their parts. The span
 of a private key covers the key itself, not only its first line.
 
 A null or empty text has no secret. Rows are scanned one by one, so repeated
@@ -58,17 +59,33 @@ MASK = "[secret]"
 
 @cache
 def scanner():
-    """The automaton and the regular expressions, made once in each process."""
-    return (compile_all([parts for _, parts, _ in RULES]),
-            [re.compile(pattern(parts) + TAILS.get(kind, ""), re.ASCII) for kind, parts, _ in RULES])
+    """The automaton and the regular expressions of the rules and of what
+    follows them, made once in each process."""
+    return (compile_all([parts for _, parts, _ in RULES]), [re.compile(pattern(parts), re.ASCII) for _, parts, _ in RULES],
+            {k: re.compile(TAILS[kind], re.ASCII) for k, kind in enumerate(KINDS) if kind in TAILS})
 
 
 def find(text: str | None) -> list[tuple[int, int, int]]:
     """(start, number of the rule, end) of each secret, in order, in code points."""
-    automaton, exact = scanner()
+    automaton, exact, tails = scanner()
     text = text or ""
-    return sorted((m.start(), k, m.end()) for k in automaton.found(text.encode("utf-8", "replace"))
-                  for m in exact[k].finditer(text) if len(m[m.re.groups]) >= RULES[k][2])
+    data = text.encode("utf-8", "replace")
+    if not automaton.found(data):
+        return []
+    spans, done = [], {k: 0 for k in tails}
+    at = passed = 0  # the same place in code points and in bytes
+    for start, end, rules in automaton.places(data):
+        at, passed = at + len(data[passed:start].decode()), start
+        for k in rules:
+            for m in exact[k].finditer(text, at, at + end - start):  # all of it is ASCII
+                stop = m.end()
+                if k in tails:
+                    if m.start() < done[k]:
+                        continue
+                    done[k] = stop = tails[k].match(text, stop).end()
+                if len(m[m.re.groups]) >= RULES[k][2]:
+                    spans.append((m.start(), k, stop))
+    return sorted(spans)
 
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
