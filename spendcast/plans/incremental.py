@@ -92,12 +92,12 @@ def merge_in_batches(spark: SparkSession, export_dir: str, n_batches: int, state
     return store
 
 
-def incremental_fact_merge(spark: SparkSession, export_dir: str, n_batches: int = 3, state_dir: str | None = None) -> DataFrame:
+def incremental_fact_merge(spark: SparkSession, export_dir: str, state_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """The facts after merging all landed files. With a state_dir that is
     kept between calls, only files that aren't merged yet are read."""
     return merge_in_batches(spark, export_dir, n_batches, state_dir).facts()
 
 
-def incremental_model_refresh(spark: SparkSession, export_dir: str, n_batches: int = 3, state_dir: str | None = None) -> DataFrame:
+def incremental_model_refresh(spark: SparkSession, export_dir: str, state_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """The models after merging all landed files, refreshed after each run."""
     return ModelRefresher(merge_in_batches(spark, export_dir, n_batches, state_dir, with_models=True)).refresh()

@@ -231,9 +231,8 @@ def reconcile_exports(spark: SparkSession, export_dir: str, out_dir: str | None
     run.check()
     out_dir = out_dir or output_dir(spark, export_dir, "reconciliation")
     for source, df in run.exports.frames.items():
-        R.dropped_rows(df, run.roles[source]["date"]).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
-    R.reconcile_files(run.staged, run.divisors).write.mode("overwrite").parquet(f"{out_dir}/files")
-    files = spark.read.parquet(f"{out_dir}/files")
+        S.write_version(R.dropped_rows(df, run.roles[source]["date"]), f"{out_dir}/quarantine/{source}")
+    files = S.write_version(R.reconcile_files(run.staged, run.divisors), f"{out_dir}/files")
     loaded = files.agg(F.sum("spend_loaded"), F.sum("revenue_loaded")).first()
     known = (run.facts if facts is None else facts).agg(F.sum("spend"), F.sum("revenue")).first()
     for measure, ours, theirs in zip(("spend", "revenue"), loaded, known):

@@ -60,11 +60,11 @@ def test_incremental_merge_survives_stop_and_rerun(spark, small_dir, scratch, ba
     state = os.path.join(scratch, "inc")
     monkeypatch.setattr(FactStore, "_commit", stop)
     with pytest.raises(Stopped):
-        INC.incremental_fact_merge(spark, small_dir, 3, state)
+        INC.incremental_fact_merge(spark, small_dir, state)
     monkeypatch.undo()
     assert FactStore(ingest_run(spark, small_dir), state).facts().count() == 0
     for n_batches in (3, 2):
-        assert mismatches(INC.incremental_fact_merge(spark, small_dir, n_batches, state), batch_facts, FACT_KEYS).count() == 0
+        assert mismatches(INC.incremental_fact_merge(spark, small_dir, state, n_batches), batch_facts, FACT_KEYS).count() == 0
     store = FactStore(ingest_run(spark, small_dir), state)
     assert store.merged_files(store.manifest()).count() == file_batches(store.run, 1).count()
 
