@@ -98,6 +98,10 @@ def gbt_fit(matrix: DataFrame, predictors: list[str], n: int) -> PipelineModel:
     return gbt_pipeline(predictors, small=n < rules.GBT_MIN_ROWS).fit(matrix)
 
 
-def prepared_matrix(matrix: DataFrame) -> DataFrame:
-    """Numbered, single-partition, cached matrix for the tree fits."""
-    return number_rows(matrix).coalesce(1).cache()
+def prepared_matrix(numbered: DataFrame) -> DataFrame:
+    """The numbered matrix as a single cached partition for the tree fits.
+
+    `numbered` has to be cached: the one task then only copies its rows.
+    Otherwise that task would also run the sorts and aggregates of every shuffle
+    partition, and hold the memory of all of them at once."""
+    return numbered.coalesce(1).cache()

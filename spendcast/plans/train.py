@@ -76,10 +76,12 @@ def tree_crosscheck(daily: DataFrame, store_dir: str, parallelism: int = 6) -> t
     if tree is None:
         tree = f"{place}/{uuid.uuid4().hex}"
         matrix, _, predictors = totals_matrix(daily)
-        matrix = G.prepared_matrix(matrix)
+        numbered = G.number_rows(matrix).cache()
+        matrix = G.prepared_matrix(numbered)
         n = matrix.count()
         n_folds, mae, model = G.cross_validate_and_fit(matrix, predictors, n, parallelism)
         matrix.unpersist()
+        numbered.unpersist()
         model.write().save(S.tree_model_path(tree))
         S.finish_tree(spark, tree, n, n_folds, mae)
     return S.tree_scores(spark, tree).first(), S.tree_model_path(tree)

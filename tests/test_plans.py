@@ -1,8 +1,18 @@
 """Physical-plan checks: column pruning at the scan, no Python row UDFs in
-the ingest and fit plans, and one exchange on the series key in the fit."""
+the ingest and fit plans, one exchange on the series key in the fit, and no
+task that gets all rows of a large group."""
 
+import datetime as dt
+import re
+
+import pytest
+
+from spendcast.operators import aggregate as A
+from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
-from spendcast.plans import ingest
+from spendcast.operators import forecast as FC
+from spendcast.operators.quantiles import exact_medians
+from spendcast.plans import ingest, train
 
 
 def _plan(df) -> str:
@@ -32,3 +42,27 @@ def test_fit_shuffles_once_on_series_key(spark, small_dir):
     series_exchanges = [l for l in plan.splitlines()
                         if "Exchange hashpartitioning(level" in l]
     assert len(series_exchanges) == 1
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark sends no table to all tasks unless the job asks for it."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_tree_matrix_is_sorted_before_it_is_gathered(spark, scratch, monkeypatch):
+    """The one task that gathers the matrix reads finished rows."""
+    def fit(matrix, predictors, n, parallelism):
+        raise StopIteration(n, _plan(matrix))
+
+    monkeypatch.setattr(G, "cross_validate_and_fit", fit)
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=k), c, *[float(k)] * 6, 1, 1.0) for k in range(30) for c in ("A", "B")]
+    daily = spark.createDataFrame(days, ["date", "channel", *A.SUMS6, "n_campaigns", "roas"])
+    with pytest.raises(StopIteration) as stopped:
+        train.tree_crosscheck(daily, scratch)
+    n, plan = stopped.value.args
+    assert n == 60 and re.search(r"Coalesce 1\n[ :+-]*(InMemoryTableScan|TableCacheQueryStage)", plan)
