@@ -66,3 +66,10 @@ def test_tree_matrix_is_sorted_before_it_is_gathered(spark, scratch, monkeypatch
         train.tree_crosscheck(daily, scratch)
     n, plan = stopped.value.args
     assert n == 60 and re.search(r"Coalesce 1\n[ :+-]*(InMemoryTableScan|TableCacheQueryStage)", plan)
+
+
+def test_values_of_a_large_group_stay_spread_for_the_median(spark, no_small_tables):
+    values = spark.range(1000).selectExpr("'one' as g", "cast(id as double) as v")
+    medians = exact_medians(values, ["g"], "v")
+    assert "SortMergeJoin" not in _plan(medians)
+    assert medians.first().median == 499.5
