@@ -73,3 +73,12 @@ def test_values_of_a_large_group_stay_spread_for_the_median(spark, no_small_tabl
     medians = exact_medians(values, ["g"], "v")
     assert "SortMergeJoin" not in _plan(medians)
     assert medians.first().median == 499.5
+
+
+def test_rows_of_a_large_channel_stay_spread_when_its_forecast_is_split(spark, no_small_tables):
+    facts = spark.range(100).selectExpr("date'2024-03-31' as date", "'A' as channel", "string(id) as campaign_id", "'n' as campaign_name",
+                                        "'t' as campaign_type", "1.0D as revenue")
+    forecasts = spark.createDataFrame([("channel", "A", 30, 50.0)], "level string, channel string, forecast_period_days int, revenue_p50 double")
+    plans = FC.split_channel_forecast(facts, forecasts)
+    assert "SortMergeJoin" not in _plan(plans)
+    assert {r.revenue_p50 for r in plans.collect()} == {0.5}
