@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.functions import columns as C
 from spendcast.operators import clean as CL
 from spendcast.operators import explain as E
 from spendcast.operators.quantiles import exact_medians
@@ -141,3 +142,12 @@ def test_label_boundaries(spark):
     assert [o.r for o in out] == ["holding steady near historical median", "holding steady near historical median",
                                   "improving (+5.1% vs. historical median)",
                                   "softening (-15.0% vs. historical median)"]
+
+
+def test_only_days_as_written_by_platforms_are_parsed(spark):
+    good = {"2024-02-29": dt.date(2024, 2, 29), "2024-2-3": dt.date(2024, 2, 3), "0001-01-01": dt.date(1, 1, 1)}
+    bad = ["2023-02-29", "2024-13-01", "2024-00-10", "2024-02", "20240203", " 2024-02-03", "2024-02-03 ", "2024-02-03\n", "2024-02-03T00:00",
+           "+2024-02-03", "12024-02-03", "05/03/2024", "", None]
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    plan = texts.select("t", C.parse_day("t").alias("day"))
+    assert {r.t: r.day for r in plan.collect()} == good | dict.fromkeys(bad)
