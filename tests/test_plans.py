@@ -82,3 +82,11 @@ def test_rows_of_a_large_channel_stay_spread_when_its_forecast_is_split(spark, n
     plans = FC.split_channel_forecast(facts, forecasts)
     assert "SortMergeJoin" not in _plan(plans)
     assert {r.revenue_p50 for r in plans.collect()} == {0.5}
+
+
+def test_fit_gathers_days_without_sorting_them_by_weekday(spark, small_dir):
+    """Facts aren't merged a second time for their campaigns, and no window
+    keeps the rows of a series beside the aggregate."""
+    plan = _plan(FT.fit_series(ingest.load_facts(spark, small_dir)))
+    assert "Window" not in plan
+    assert not re.search(r"SortAggregate\(key=\[date#\d+, channel#\d+, campaign_type#\d+, campaign_id", plan)
