@@ -90,14 +90,18 @@ def tree_crosscheck(daily: DataFrame, store_dir: str, parallelism: int = 6) -> t
 def training_summary(facts: DataFrame, models: DataFrame, cv_mae: float,
                      trained_at: dt.datetime | None = None) -> DataFrame:
     """One row: data counts and span, models per level, tree error and
-    global ROAS. One-row aggregates are joined on a constant key."""
-    data = facts.agg(
-        F.count(F.lit(1)).alias("n_rows_ingested"),
+    global ROAS. One-row aggregates are joined on a constant key. Facts are
+    counted by name first, as distinct counts of several columns take every row
+    several times."""
+    names = facts.groupBy("channel", "campaign_type", "campaign_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+    data = names.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows_ingested"),
         F.count_distinct("channel").alias("n_channels"),
         F.array_sort(F.collect_set("channel")).alias("channels_present"),
         F.count_distinct("campaign_type").alias("n_campaign_types"),
         F.count_distinct("campaign_name").alias("n_campaigns"),
-        F.min("date").alias("date_min"), F.max("date").alias("date_max")).withColumn("_k", F.lit(1))
+        F.min("first").alias("date_min"), F.max("last").alias("date_max")).withColumn("_k", F.lit(1))
     per_level = models.agg(
         F.count_if(F.col("level") == "channel").alias("n_channel_models"),
         F.count_if(F.col("level") == "campaign_type").alias("n_campaign_type_models"),

@@ -90,3 +90,11 @@ def test_fit_gathers_days_without_sorting_them_by_weekday(spark, small_dir):
     plan = _plan(FT.fit_series(ingest.load_facts(spark, small_dir)))
     assert "Window" not in plan
     assert not re.search(r"SortAggregate\(key=\[date#\d+, channel#\d+, campaign_type#\d+, campaign_id", plan)
+
+
+def test_training_summary_reads_each_fact_once(spark, small_dir):
+    """Distinct counts of several columns at once would take every fact several times."""
+    facts = ingest.load_facts(spark, small_dir)
+    summary = train.training_summary(facts, FT.fit_series(facts, ("campaign",)), 0.0)
+    expands = [line for line in _plan(summary).splitlines() if "Expand" in line]
+    assert expands and all("first" in line and "last" in line for line in expands)
