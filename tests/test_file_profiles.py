@@ -47,3 +47,15 @@ def test_detect_roles_takes_chosen_columns(spark, small_dir):
         spark, small_dir, chosen={"gads_export": {"revenue": "metrics_conversions", "daily_budget": None}}).collect()
         if r.source == "gads_export"}
     assert found["campaign_id"] == "campaign_id" and found["revenue"] == "metrics_conversions" and found["daily_budget"] is None
+
+
+def test_few_values_are_kept_without_another_pass(spark):
+    """One pass over the cells for the counts and few values, two for the median. The rows are made up."""
+    rows = spark.range(200).select(
+        F.lit("google.csv").alias("src_file"), F.lit("2024-01-01").cast("timestamp").alias("loaded_at"),
+        F.when(F.col("id") > 0, F.col("id") % 32).alias("few"), F.col("id").alias("many"), F.lit(None).cast("string").alias("none"))
+    exports = exports_from_frames({"x": rows})
+    profiles = FP.profile_files(exports, FP.landed_files(exports))
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 3
+    kept = {r.column_name: r.few for r in profiles.collect()}
+    assert len(set(kept["few"])) == 32 and kept["many"] is None and kept["none"] == []
