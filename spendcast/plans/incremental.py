@@ -39,7 +39,8 @@ class ModelRefresher:
         before = self.facts.manifest(S.stored_fingerprint(self.spark, version)) if version else Manifest()
         if version and before.files == now.files:  # a compaction changes no fact
             return S.read_models(self.spark, version)
-        facts = self.facts.facts(now)
+        # The fit and the summary read the facts several times.
+        facts = S.write_version(self.facts.facts(now), run_dir(self.spark, "facts_to_fit"))
         if version and self._units(before) == self._units(now):
             models = refitted(S.read_models(self.spark, version), facts, self.facts.touched_campaigns(before, now))
         else:

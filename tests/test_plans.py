@@ -8,11 +8,14 @@ import re
 import pytest
 
 from spendcast.operators import aggregate as A
+from spendcast.operators import clean as CL
 from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.operators.quantiles import exact_medians
-from spendcast.plans import ingest, train
+from spendcast.plans import incremental, ingest, train
+from spendcast.plans.fact_store import FactStore, file_batches
+from spendcast.sources import profile as P
 
 
 def _plan(df) -> str:
@@ -98,3 +101,27 @@ def test_training_summary_reads_each_fact_once(spark, small_dir):
     summary = train.training_summary(facts, FT.fit_series(facts, ("campaign",)), 0.0)
     expands = [line for line in _plan(summary).splitlines() if "Expand" in line]
     assert expands and all("first" in line and "last" in line for line in expands)
+
+
+def test_partial_facts_are_summed_before_they_are_sorted(spark, small_dir):
+    plan = _plan(CL.partial_facts(ingest.ingest_run(spark, small_dir).cleaned))
+    assert re.search(r"HashAggregate\(keys=\[[^]]*campaign_name", plan)
+
+
+def test_one_candidate_needs_no_distinct_count(spark):
+    """A count decides only between several columns, or where it has a bound."""
+    fields = spark.createDataFrame([], "day string, spend double, total_revenue double, net_revenue double, budget double").schema.fields
+    assert P._needed_distinct(fields, None) == {"total_revenue", "net_revenue", "budget"}
+
+
+def test_a_refresh_fits_finished_facts(spark, small_dir, scratch, monkeypatch):
+    """The facts are added up once, not for every part of the fit and the summary."""
+    def fit(facts):
+        raise StopIteration(_plan(facts))
+
+    store = FactStore(ingest.ingest_run(spark, small_dir), scratch)
+    store.merge(file_batches(store.run, 1))
+    monkeypatch.setattr(FT, "fit_series", fit)
+    with pytest.raises(StopIteration) as stopped:
+        incremental.ModelRefresher(store).refresh()
+    assert "Aggregate" not in stopped.value.args[0]
