@@ -7,6 +7,7 @@ and run that count for each file. The list commits the run: without it, what a
 stopped run wrote is never read. Facts are added up from the partial facts that the
 list names, so those of replaced and withdrawn versions drop out.
 
+    news/<run>                    source, src_file, version of the deliveries that are news
     partials/<run>, stats/<run>   by source, src_file and version
     versions/<version>            source, src_file, version, run
 """
@@ -25,7 +26,8 @@ from spendcast.sinks import store as S
 
 FILE = ["source", "src_file"]
 DELIVERY = [*FILE, "version"]
-VERSIONS = "source string, src_file string, version long, run string"
+NEWS = "source string, src_file string, version long"
+VERSIONS = f"{NEWS}, run string"
 
 
 class CorrectedFacts:
@@ -41,9 +43,12 @@ class CorrectedFacts:
         without rows, and `rows` has their staged rows with the version. Versions that
         aren't higher than the one that counts are left out."""
         run, known = uuid.uuid4().hex, self.versions()
+        listed = f"{self.place}/news/{run}"
         sent = files.groupBy(*FILE).agg(F.max("version").cast("long").alias("version"))
-        news = sent.join(known.select(*FILE, F.col("version").alias("old")), FILE, "left").filter(
-            "old is null or version > old").select(*DELIVERY)
+        sent.join(known.select(*FILE, F.col("version").alias("old")), FILE, "left").filter(
+            "old is null or version > old").select(*DELIVERY).write.parquet(listed)
+        # Read back, the list has a known size, so that Spark can send it to the rows.
+        news = self.spark.read.schema(NEWS).parquet(listed)
         if news.isEmpty():
             return
         new_rows = rows.join(news, DELIVERY, "left_semi")

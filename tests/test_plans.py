@@ -13,7 +13,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.operators.quantiles import exact_medians
-from spendcast.plans import incremental, ingest, train
+from spendcast.plans import corrections, incremental, ingest, train
 from spendcast.plans.fact_store import FactStore, file_batches
 from spendcast.sources import profile as P
 
@@ -125,3 +125,15 @@ def test_a_refresh_fits_finished_facts(spark, small_dir, scratch, monkeypatch):
     with pytest.raises(StopIteration) as stopped:
         incremental.ModelRefresher(store).refresh()
     assert "Aggregate" not in stopped.value.args[0]
+
+
+def test_deliveries_are_listed_once(spark, scratch, monkeypatch):
+    """Made-up deliveries. Their rows are picked by a finished list, not by one that is worked out again for each use."""
+    def clean(rows, divisors):
+        raise StopIteration(_plan(rows))
+
+    monkeypatch.setattr(CL, "cleaned_rows", clean)
+    files = spark.createDataFrame([("an export", "a file", 1)], "source string, src_file string, version long")
+    with pytest.raises(StopIteration) as stopped:
+        corrections.CorrectedFacts(spark, scratch).deliver(files, files)
+    assert "Aggregate" not in stopped.value.args[0]
