@@ -13,7 +13,7 @@ from spendcast.operators import crosscheck as G
 from spendcast.operators import fit as FT
 from spendcast.operators import forecast as FC
 from spendcast.operators.quantiles import exact_medians
-from spendcast.plans import corrections, incremental, ingest, train
+from spendcast.plans import corrections, incremental, ingest, predict, train
 from spendcast.plans.fact_store import FactStore, file_batches
 from spendcast.sources import profile as P
 
@@ -137,3 +137,10 @@ def test_deliveries_are_listed_once(spark, scratch, monkeypatch):
     with pytest.raises(StopIteration) as stopped:
         corrections.CorrectedFacts(spark, scratch).deliver(files, files)
     assert "Aggregate" not in stopped.value.args[0]
+
+
+@pytest.mark.parametrize("job", [predict.series_summary, predict.portfolio_summary])
+def test_summaries_read_finished_forecasts(spark, small_dir, job):
+    """Summaries and rankings both read the forecasts, which must not be made for each of them."""
+    summaries = job(spark, small_dir)
+    assert "MapInPandas" not in _plan(summaries) and summaries.count() > 0
